@@ -106,3 +106,25 @@ class StagedTable:
 
     def __exit__(self, *exc) -> None:
         self.drop()
+
+
+def replace_partitions(df: DataFrame, location: str, column: str) -> list[str]:
+    """Replace, in a dataset partitioned by ``column``, exactly the partitions ``df`` has rows for.
+
+    ``df`` is written once to a hidden staging folder (partitioned by ``column``); each staged
+    partition folder is then swapped into place.  Untouched partitions keep their files.
+    Returns the replaced partition folder names.
+    """
+    spark = df.sparkSession
+    base = location.rstrip("/")
+    staged = f"{base}/.staging-{uuid.uuid4().hex}"
+    _write_staged(df, staged, [column])
+    jvm, staged_path, fs = _fs(spark, staged)
+    replaced = []
+    for status in fs.listStatus(staged_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{column}="):
+            _swap_into_place(spark, status.getPath().toString(), f"{base}/{name}")
+            replaced.append(name)
+    fs.delete(staged_path, True)
+    return replaced
