@@ -59,15 +59,17 @@ CURRENT_ORDER_COLUMNS = (
 )
 
 
-def current_orders(lines: DataFrame) -> DataFrame:
+def current_orders(lines: DataFrame, fields=ORDER_HEADER_FIELDS) -> DataFrame:
     """One row per (market, increment_id): the order's latest version.
 
     The latest version is the one with the greatest ``updated_at``.  Header fields come from its
     row with the greatest ``loaded_at`` and then ``item_id``; ``n_lines`` counts its distinct
     lines and ``lines_total`` adds each line's ``row_total`` once.  Besides the table's columns
-    the result keeps every header field (discount, payment method, ...) for the reports.
+    the result keeps the header ``fields`` asked for (by default all: discount, payment method,
+    ...); asking only for the fields a report uses lets the scan read fewer columns.
     """
-    hdr = F.struct("loaded_at", "item_id", *ORDER_HEADER_FIELDS)
+    fields = [f for f in ORDER_HEADER_FIELDS if f in set(fields)]
+    hdr = F.struct("loaded_at", "item_id", *fields)
     # 1. distinct lines of each version (exact repeats collapse before the shuffle)
     per_line = lines.groupBy("market", "increment_id", "updated_at", "item_id").agg(
         F.max("row_total").alias("row_total"), F.max(hdr).alias("hdr")
@@ -85,7 +87,7 @@ def current_orders(lines: DataFrame) -> DataFrame:
     return per_order.select(
         "market",
         "increment_id",
-        *[F.col(f"v.hdr.{c}").alias(c) for c in ORDER_HEADER_FIELDS],
+        *[F.col(f"v.hdr.{c}").alias(c) for c in fields],
         F.col("v.updated_at").alias("updated_at"),
         F.col("v.n_lines").cast("bigint").alias("n_lines"),
         F.col("v.lines_total").alias("lines_total"),
@@ -94,7 +96,7 @@ def current_orders(lines: DataFrame) -> DataFrame:
 
 def current_orders_table(lines: DataFrame) -> DataFrame:
     """The current-orders table in its published column order."""
-    return current_orders(lines).select(*CURRENT_ORDER_COLUMNS)
+    return current_orders(lines, CURRENT_ORDER_COLUMNS).select(*CURRENT_ORDER_COLUMNS)
 
 
 def latest_order_lines(lines: DataFrame) -> DataFrame:

@@ -34,33 +34,44 @@ def _surrogates(df: DataFrame, cols: Sequence[str], prefix: str):
 def number_in_order(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str],
     bucket: Column,
     position: str = "position",
     carry: Sequence[str] = (),
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``position``: how many rows with the same ``keys`` come strictly before the row.
 
-    ``order`` must be a total order within each key.  ``bucket`` must never decrease along
-    ``order`` (null buckets sort first).  For each column ``c`` in ``carry`` the value on the
+    ``order`` names the columns that order rows (ascending, nulls first); they must give a total
+    order within each key.  ``bucket`` must never decrease along ``order`` (null buckets sort
+    first).  For each column ``c`` in ``carry`` the value on the
     preceding row of the key is added as ``prev_<c>`` (null on the first row).
+
+    The input feeds both the numbering and the per-bucket counts.  With ``materialize`` it is
+    checkpointed once (to the shared checkpoint folder) so that an expensive lineage is not
+    computed twice; pass False when the input is already a stored table.
     """
     key_cols, key_exprs = _surrogates(df, keys, "_k")
     x = df.withColumns(key_exprs).withColumn("_bkt", bucket)
     bkt_cols, bkt_exprs = _surrogates(x, ["_bkt"], "_b")
     x = x.withColumns(bkt_exprs).drop("_bkt")
+    if materialize:
+        x = x.checkpoint(eager=True)
+    base = x
     part = key_cols + bkt_cols
 
-    in_bucket = Window.partitionBy(*part).orderBy(*order)
+    in_bucket = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     x = x.withColumn("_rn", F.row_number().over(in_bucket))
     for c in carry:
         x = x.withColumn(f"_lag_{c}", F.lag(c).over(in_bucket))
 
     aggs = [F.count(F.lit(1)).alias("_cnt")]
     if carry:
-        # Values on the bucket's last row, to hand over to the first row of the next bucket.
-        aggs.append(F.max_by(F.struct(*[F.col(c) for c in carry]), F.col("_rn")).alias("_last"))
-    per_bucket = x.groupBy(*part).agg(*aggs)
+        # The bucket's last row (structs compare field by field, nulls lowest, like the order),
+        # whose values pass to the first row of the next bucket.
+        aggs.append(F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *carry)).alias("_last"))
+    # Counted from the rows before numbering: a plain aggregation, combined map-side.
+    per_bucket = base.groupBy(*part).agg(*aggs)
     across = Window.partitionBy(*key_cols).orderBy(F.col(bkt_cols[0]).desc(), F.col(bkt_cols[1]).asc())
     offsets = per_bucket.withColumn(
         "_off",

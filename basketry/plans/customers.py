@@ -16,8 +16,8 @@ from basketry.operators.sequence import number_in_order
 from basketry.sources.tables import read_table
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_orders(read_table(spark, data_dir, "order_lines"))
+def _orders(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return current_orders(read_table(spark, data_dir, "order_lines"), ("customer_email", "created_at", *fields))
 
 
 def lifetime_summary(orders: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def lifetime_summary(orders: DataFrame) -> DataFrame:
 
 def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last order, number of orders, cancellations and amount paid per customer."""
-    return lifetime_summary(_orders(spark, data_dir))
+    return lifetime_summary(_orders(spark, data_dir, "state", "total_paid"))
 
 
 CUSTOMER_LIFETIME_SUMMARY_SQL = f"""
@@ -61,7 +61,7 @@ def order_history(orders: DataFrame) -> DataFrame:
     numbered = number_in_order(
         base,
         keys=["market", "customer_email"],
-        order=[F.col("created_at").asc(), F.col("increment_id").asc()],
+        order=["created_at", "increment_id"],
         bucket=F.to_date("created_at"),
         position="_pos",
         carry=["increment_id", "created_at"],
@@ -124,7 +124,7 @@ FROM hist WHERE days_since_prev IS NOT NULL GROUP BY 1
 
 def guest_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market: customers whose first order was a guest order and who later ordered registered."""
-    orders = _orders(spark, data_dir).where(
+    orders = _orders(spark, data_dir, "customer_is_guest").where(
         F.col("customer_email").isNotNull() & F.col("created_at").isNotNull()
     )
     per_customer = orders.groupBy("market", "customer_email").agg(
@@ -223,7 +223,7 @@ GROUP BY 1, 2, 3
 
 def top_customers_per_market(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest amount paid in each market."""
-    summary = lifetime_summary(_orders(spark, data_dir))
+    summary = lifetime_summary(_orders(spark, data_dir, "state", "total_paid"))
     w = Window.partitionBy("market").orderBy(F.col("total_paid").desc(), F.col("customer_email").asc())
     # row_number() <= k lets Spark keep only k rows per market in each task before shuffling.
     return (

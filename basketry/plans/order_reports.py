@@ -31,12 +31,13 @@ PAYMENT_METHODS = (
 )
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_orders(read_table(spark, data_dir, "order_lines"))
+def _orders(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Current orders with the header ``fields`` a report uses (fewer columns scanned)."""
+    return current_orders(read_table(spark, data_dir, "order_lines"), fields)
 
 
-def _dated(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = _orders(spark, data_dir).where(F.col("created_at").isNotNull())
+def _dated(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    orders = _orders(spark, data_dir, "created_at", *fields).where(F.col("created_at").isNotNull())
     return orders.withColumn("month", month_start("created_at"))
 
 
@@ -48,7 +49,7 @@ def current_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def guest_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market and month: orders from unregistered (guest) customers and their share."""
     return (
-        _dated(spark, data_dir)
+        _dated(spark, data_dir, "customer_is_guest")
         .groupBy("market", "month")
         .agg(
             F.count(F.lit(1)).alias("n_orders"),
@@ -62,7 +63,7 @@ def cancellation_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market and month: cancelled orders, their share and the cancelled amount."""
     canceled = F.col("state") == "canceled"
     return (
-        _dated(spark, data_dir)
+        _dated(spark, data_dir, "state", "total_canceled")
         .groupBy("market", "month")
         .agg(
             F.count(F.lit(1)).alias("n_orders"),
@@ -83,7 +84,7 @@ def cancellation_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_order_value_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market and month: average amount paid, lines per order and line total per order."""
     return (
-        _dated(spark, data_dir)
+        _dated(spark, data_dir, "total_paid")
         .groupBy("market", "month")
         .agg(
             F.count(F.lit(1)).alias("n_orders"),
@@ -98,7 +99,7 @@ def discount_usage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market and month: orders with a real discount label and their mean discount."""
     real = F.col("discount_description").isNotNull() & ~is_junk_label("discount_description")
     return (
-        _dated(spark, data_dir)
+        _dated(spark, data_dir, "discount_description", "discount_amount")
         .groupBy("market", "month")
         .agg(
             F.count(F.lit(1)).alias("n_orders"),
@@ -110,7 +111,7 @@ def discount_usage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders by weekday (1 = Monday) and hour of the day, per market, in stored local time."""
-    orders = _orders(spark, data_dir).where(F.col("created_at").isNotNull())
+    orders = _orders(spark, data_dir, "created_at").where(F.col("created_at").isNotNull())
     weekday = ((F.dayofweek("created_at") + 5) % 7 + 1).alias("weekday")
     return orders.groupBy("market", weekday, F.hour("created_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_orders")
@@ -120,7 +121,7 @@ def hourly_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly orders and revenue per market, with market subtotals and a grand total."""
     agg = (
-        _dated(spark, data_dir)
+        _dated(spark, data_dir, "total_paid")
         .rollup("market", "month")
         .agg(
             F.count(F.lit(1)).alias("n_orders"),
@@ -136,7 +137,7 @@ def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per payment method, one column per known method, per market."""
     pm = F.col("payment_method")
     known = pm.isin(*PAYMENT_METHODS)
-    return _orders(spark, data_dir).groupBy("market").agg(
+    return _orders(spark, data_dir, "payment_method").groupBy("market").agg(
         *[F.count_if(pm == m).alias(m) for m in PAYMENT_METHODS],
         F.count_if(~F.coalesce(known, F.lit(False))).alias("n_other"),
         F.count(F.lit(1)).alias("n_orders"),
@@ -145,7 +146,7 @@ def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders by status within each market, with each status's share."""
-    counts = _orders(spark, data_dir).groupBy("market", "status").agg(F.count(F.lit(1)).alias("n_orders"))
+    counts = _orders(spark, data_dir, "status").groupBy("market", "status").agg(F.count(F.lit(1)).alias("n_orders"))
     total = F.sum("n_orders").over(Window.partitionBy("market"))
     return counts.withColumn("share", F.col("n_orders") / total)
 
@@ -168,14 +169,14 @@ def coupon_usage(orders: DataFrame) -> DataFrame:
 def coupon_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market and coupon (trimmed, upper-cased; placeholder labels ignored): orders,
     distinct customers and amount paid."""
-    return coupon_usage(_orders(spark, data_dir))
+    return coupon_usage(_orders(spark, data_dir, "coupon_code", "customer_email", "total_paid"))
 
 
 def top_coupons_per_market(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most used coupons of each market."""
     w = Window.partitionBy("market").orderBy(F.col("n_orders").desc(), F.col("coupon").asc())
     return (
-        coupon_usage(_orders(spark, data_dir))
+        coupon_usage(_orders(spark, data_dir, "coupon_code", "customer_email", "total_paid"))
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("market", "rank", "coupon", "n_orders")
@@ -194,7 +195,7 @@ def daily_revenue(spark: SparkSession, data_dir: str, end: dt.date = DEFAULT_CAL
     markets = read_table(spark, data_dir, "markets").select("market", "calendar_start")
     spine = _calendar_days(markets, end)
     per_day = (
-        _orders(spark, data_dir)
+        _orders(spark, data_dir, "created_at", "total_paid")
         .where(F.col("created_at").isNotNull())
         .groupBy("market", F.to_date("created_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("total_paid").alias("rev"))
@@ -243,7 +244,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     ``percentile_approx`` keeps a bounded summary per group; accuracy 10 000 means a rank error
     of at most 1/10 000 of the group size, and every returned value is an input value.
     """
-    orders = _orders(spark, data_dir).where(F.col("total_paid").isNotNull())
+    orders = _orders(spark, data_dir, "total_paid").where(F.col("total_paid").isNotNull())
     q = F.percentile_approx("total_paid", [0.5, 0.9, 0.99], 10000)
     return (
         orders.groupBy("market")

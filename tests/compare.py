@@ -35,7 +35,7 @@ def norm(v, digits=6):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits) + 0.0
+        return v + 0.0 if digits is None else round(v, digits) + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -57,12 +57,25 @@ def rows_of_sql(con, sql, digits=6):
     return sorted((tuple(norm(x, digits) for x in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
-def assert_same(df, con, sql, digits=6):
-    got = rows_of_spark(df, digits)
-    want = rows_of_sql(con, sql, digits)
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, con, sql, digits=3):
+    """Same columns and the same multiset of rows; floats agree to 1e-9 (sorted on 3 places)."""
+    got = rows_of_spark(df, None)
+    want = rows_of_sql(con, sql, None)
     cols = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
     assert list(df.columns) == cols, (df.columns, cols)
-    if got != want:
+    def key(r):
+        return repr(tuple(norm(x, digits) for x in r))
+
+    got, want = sorted(got, key=key), sorted(want, key=key)
+    if len(got) != len(want) or not all(_close(a, b) for a, b in zip(got, want)):
         gs, ws = set(got), set(want)
         extra = [r for r in got if r not in ws][:5]
         missing = [r for r in want if r not in gs][:5]

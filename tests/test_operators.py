@@ -20,9 +20,8 @@ def test_number_in_order_equals_plain_window(spark, seed):
         day = None if rnd.random() < 0.05 else rnd.randint(1, 20)
         rows.append((key, day, i, f"v{i}"))
     df = spark.createDataFrame(rows, "k string, d int, seq int, v string")
-    order = [F.col("d").asc_nulls_first(), F.col("seq").asc()]
-    ours = number_in_order(df, ["k"], order, bucket=F.col("d"), position="pos", carry=["v"])
-    w = Window.partitionBy("k").orderBy(*order)
+    ours = number_in_order(df, ["k"], ["d", "seq"], bucket=F.col("d"), position="pos", carry=["v"])
+    w = Window.partitionBy("k").orderBy(F.col("d").asc_nulls_first(), F.col("seq").asc())
     plain = df.withColumn("pos", (F.row_number().over(w) - 1).cast("bigint")).withColumn("prev_v", F.lag("v").over(w))
     cols = ["k", "d", "seq", "v", "pos", "prev_v"]
     assert sorted(map(tuple, ours.select(cols).collect()), key=repr) == sorted(map(tuple, plain.select(cols).collect()), key=repr)
