@@ -59,3 +59,21 @@ def test_connected_components_equal_union_find(spark, seed):
         spark.createDataFrame(edges, "src int, dst int"),
     )
     assert {r["node"]: r["component"] for r in got.collect()} == _union_find(nodes, edges)
+
+
+@pytest.mark.parametrize("worse_is_greater", [True, False])
+def test_count_worse_equals_rank(spark, worse_is_greater):
+    from basketry.operators.ranking import count_better_or_worse
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(800):
+        g = "hot" if rnd.random() < 0.4 else rnd.choice(["a", "b"])
+        # ties, zeros, negatives and a wide range of magnitudes
+        v = rnd.choice([0.0, 1.0, 1.0, -3.5, rnd.uniform(-1e6, 1e6), round(rnd.uniform(0, 50), 2)])
+        rows.append((g, i, v))
+    df = spark.createDataFrame(rows, "g string, id int, v double")
+    ours = count_better_or_worse(df, ["g"], "v", worse_is_greater, "w")
+    order = F.col("v").desc() if worse_is_greater else F.col("v").asc()
+    plain = df.withColumn("w", F.rank().over(Window.partitionBy("g").orderBy(order)) - 1)
+    assert sorted(map(tuple, ours.select("g", "id", "w").collect())) == sorted(map(tuple, plain.select("g", "id", "w").collect()))
