@@ -85,3 +85,8 @@ def export_path_of_uri(uri) -> Column:
 def days_between(later, earlier) -> Column:
     """``later - earlier`` in days with fractions (timestamps to the microsecond)."""
     return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / 86400e6
+
+
+def run_date() -> Column:
+    """Today's date (the session's current date), the default reference day of calendars."""
+    return F.current_date()

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketry.functions.columns import run_date
 from basketry.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2023, 12, 31)
@@ -38,10 +39,14 @@ def _anchor(freq: str, d: Column) -> Column:
     return rules[freq]
 
 
-def calendar(starts: DataFrame, freqs, as_of: dt.date = DEFAULT_AS_OF, key: str = "market") -> DataFrame:
-    """``starts(key, calendar_start)`` -> ``(key, freq, created_dt, position)``."""
-    days = starts.where(F.col("calendar_start") <= F.lit(as_of)).select(
-        key, F.explode(F.sequence(F.col("calendar_start"), F.lit(as_of))).alias("d")
+def calendar(starts: DataFrame, freqs, as_of: dt.date | None = DEFAULT_AS_OF, key: str = "market") -> DataFrame:
+    """``starts(key, calendar_start)`` -> ``(key, freq, created_dt, position)``.
+
+    ``as_of`` is the last day; None means today (``run_date``).
+    """
+    end = run_date() if as_of is None else F.lit(as_of)
+    days = starts.where(F.col("calendar_start") <= end).select(
+        key, F.explode(F.sequence(F.col("calendar_start"), end)).alias("d")
     )
     parts = [
         days.where(_anchor(f, F.col("d"))).select(key, F.lit(f).alias("freq"), "d") for f in freqs

@@ -156,3 +156,28 @@ def test_incremental_ingest_is_idempotent(spark, tmp_path):
     assert again is None
     assert spark.read.parquet(table).count() == 1
     assert spark.read.parquet(own_log).where(F.col("filenm").endswith("b%20c.csv") | F.col("filenm").endswith("b c.csv")).count() == 1
+
+
+def test_read_export_files_and_listing(spark, tmp_path):
+    from basketry.sources.exports import read_export_files
+    from basketry.sources.listing import storage_listing
+
+    root = tmp_path / "raw-exports"
+    (root / "raw" / "it" / "orders").mkdir(parents=True)
+    # a made-up export file whose name has a space
+    (root / "raw" / "it" / "orders" / "a b.csv").write_text(f"id~{PAYLOAD}\n1~a~b~c~d\n", encoding="utf-8")
+    files = read_export_files(spark, str(root), lambda p: F.upper(F.split(p, "/")[1]))
+    got = files.select("filenm", "market").collect()
+    assert [tuple(r) for r in got] == [("raw/it/orders/a b.csv", "IT")]
+    listing = storage_listing(spark, str(root), "raw-exports").collect()
+    assert [(r["container"], r["name"]) for r in listing] == [("raw-exports", "raw/it/orders/a b.csv")]
+    assert storage_listing(spark, str(tmp_path / "missing"), "x").count() == 0
+
+
+def test_force_columns_is_idempotent(spark):
+    from basketry.plans.ingest import force_columns
+
+    df = spark.createDataFrame([("1", "x")], "id string, CODE string")
+    once = force_columns(df, ["id", "code", "coupon"])
+    assert once.columns == ["id", "CODE", "coupon"]
+    assert force_columns(once, ["id", "code", "coupon"]).columns == once.columns
