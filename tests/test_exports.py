@@ -181,3 +181,13 @@ def test_force_columns_is_idempotent(spark):
     once = force_columns(df, ["id", "code", "coupon"])
     assert once.columns == ["id", "CODE", "coupon"]
     assert force_columns(once, ["id", "code", "coupon"]).columns == once.columns
+
+
+def test_ingest_scans_the_exports_once_whatever_the_headers(spark, sf001):
+    from basketry.sources.exports import exports_as_files
+
+    exports = spark.read.parquet(f"{sf001}/order_exports.parquet")
+    specs = spark.read.parquet(f"{sf001}/dataset_specs.parquet")
+    plan = ingest_exports(exports_as_files(exports), specs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInPandas") == 1
+    assert plan.count("order_exports.parquet") == 1

@@ -81,3 +81,11 @@ def test_union_countries_equals_single_table(spark, sf0001):
     a = build_order_master(union_countries(per_country))
     b = build_order_master(lines)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_master_does_not_depend_on_input_order(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/order_lines.parquet")
+    shuffled = lines.repartition(7).orderBy(F.rand(3))
+    a = build_order_master(lines)
+    b = build_order_master(shuffled)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
