@@ -24,7 +24,14 @@ def _surrogates(df: DataFrame, cols: Sequence[str], prefix: str):
     names, exprs = [], {}
     for i, c in enumerate(cols):
         dtype = df.schema[c].dataType.simpleString()
-        filler = {"string": F.lit(""), "date": F.lit("0001-01-01").cast("date")}.get(dtype, F.lit(0).cast(dtype))
+        if dtype == "string":
+            filler = F.lit("")
+        elif dtype == "boolean":
+            filler = F.lit(False)
+        elif dtype in ("date", "timestamp", "timestamp_ntz"):
+            filler = F.lit("1970-01-01").cast(dtype)
+        else:
+            filler = F.lit(0).cast(dtype)
         exprs[f"{prefix}n{i}"] = F.col(c).isNull()
         exprs[f"{prefix}v{i}"] = F.coalesce(F.col(c), filler)
         names += [f"{prefix}n{i}", f"{prefix}v{i}"]
@@ -44,8 +51,8 @@ def number_in_order(
 
     ``order`` names the columns that order rows (ascending, nulls first); they must give a total
     order within each key.  ``bucket`` must never decrease along ``order`` (null buckets sort
-    first).  For each column ``c`` in ``carry`` the value on the
-    preceding row of the key is added as ``prev_<c>`` (null on the first row).
+    first).  For each column ``c`` in ``carry`` the value on the preceding row of the key is
+    added as ``prev_<c>`` (null on the first row).
 
     The input feeds both the numbering and the per-bucket counts.  With ``materialize`` it is
     checkpointed once (to the shared checkpoint folder) so that an expensive lineage is not

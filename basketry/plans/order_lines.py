@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import days_between, email_norm, month_start
 from basketry.operators.components import connected_components
+from basketry.operators.dimensions import checked_broadcast
 from basketry.operators.current import LATEST_ORDER_LINES_SQL, distinct_order_lines
 from basketry.operators.current import latest_order_lines as latest_lines
 from basketry.operators.safe_write import replace_dataset
@@ -53,8 +54,8 @@ def _rules():
 def validate_order_lines(lines: DataFrame, markets: DataFrame) -> DataFrame:
     """Every line with ``reasons``: the codes of the rules it breaks, in rule order."""
     currencies = markets.select("market", F.col("currency").alias("_currency"))
-    # One row per market: a broadcast of bounded size.
-    joined = lines.join(F.broadcast(currencies), "market", "left")
+    # One row per market: a broadcast of checked size.
+    joined = lines.join(checked_broadcast(currencies), "market", "left")
     checks = F.array(*[F.when(cond, F.lit(code)) for code, cond in _rules()])
     return joined.withColumn("reasons", F.filter(checks, lambda c: c.isNotNull())).drop("_currency")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import email_norm, is_junk_label, is_unregistered, month_start
 from basketry.operators.current import CURRENT_ORDERS_CTE, current_orders, current_orders_table
+from basketry.operators.dimensions import checked_broadcast
 from basketry.sources.tables import read_table
 
 #: Last day covered by the revenue calendars unless the caller passes another.
@@ -266,7 +267,7 @@ def approx_sku_heavy_hitters(spark: SparkSession, data_dir: str, share: float =
         F.count(F.lit(1)).alias("est_lines")
     )
     return (
-        per_sku.join(F.broadcast(totals), "market")
+        per_sku.join(checked_broadcast(totals), "market")
         .where(F.col("est_lines") >= F.lit(share) * F.col("n"))
         .select("market", "sku", "est_lines")
     )

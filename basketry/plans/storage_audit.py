@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import export_path_of_uri
+from basketry.operators.dimensions import checked_broadcast
 from basketry.sources.exports import header_line
 from basketry.sources.tables import read_table
 
@@ -49,9 +50,9 @@ def multi_prefix_manifest(spark: SparkSession, data_dir: str, container: str = E
     extra = spark.createDataFrame([(f,) for f in extra_folders], "prefix string")
     folders = markets.unionByName(extra).distinct()
     objs = _listing(spark, data_dir).where(F.col("container") == container)
-    # One row per folder: a handful of markets, so broadcasting it is bounded.
+    # One row per folder: a handful of markets; the broadcast's size is checked.
     cond = F.startswith(objs["name"], F.concat(F.col("prefix"), F.lit("/")))
-    return objs.join(F.broadcast(folders), cond).select("prefix", "name", "size_bytes", "last_modified")
+    return objs.join(checked_broadcast(folders), cond).select("prefix", "name", "size_bytes", "last_modified")
 
 
 def dataset_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -59,12 +60,14 @@ def dataset_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime = D
     specs = read_table(spark, data_dir, "dataset_specs").select("dataset", "container", "folder", "max_age_hours")
     objs = _listing(spark, data_dir).where(~F.endswith(F.col("name"), F.lit("/")))
     cond = (objs["container"] == specs["container"]) & F.startswith(objs["name"], F.concat(specs["folder"], F.lit("/")))
+    # Specs are a handful of rows: broadcast them to the listing, then keep the newest object
+    # per dataset; datasets without objects come back with the small join to the specs.
     newest = (
-        F.broadcast(specs)
-        .join(objs, cond, "left")
-        .groupBy("dataset", "max_age_hours")
+        objs.join(checked_broadcast(specs), cond)
+        .groupBy("dataset")
         .agg(F.max("last_modified").alias("modified_at"))
     )
+    newest = specs.select("dataset", "max_age_hours").join(newest, "dataset", "left")
     age = F.timestamp_diff("MICROSECOND", F.col("modified_at"), F.lit(as_of)) / 3600e6
     stale = F.col("modified_at").isNull() | (
         F.col("max_age_hours").isNotNull() & (F.col("age_hours") > F.col("max_age_hours"))
@@ -86,7 +89,7 @@ def export_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("dataset"), F.col("required_columns").alias("required")
     )
     spec_of = F.concat(F.lit("order_exports_"), F.lower(F.col("market")))
-    joined = headers.join(F.broadcast(specs), spec_of == F.col("dataset"), "left")
+    joined = headers.join(checked_broadcast(specs), spec_of == F.col("dataset"), "left")
     req = F.coalesce(F.col("required"), F.array().cast("array<string>"))
     return joined.select(
         F.col("file_path").alias("filenm"),
