@@ -201,3 +201,22 @@ SELECT market, sku, CAST(date_trunc('month', created_at) AS DATE) AS month, sum(
 FROM ({latest}) WHERE created_at IS NOT NULL AND state <> 'canceled' GROUP BY 1, 2, 3""".format(
     latest=LATEST_ORDER_LINES_SQL
 )
+
+
+def order_lines_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market and validation rule: order lines breaking it and their share of the market."""
+    checked = validate_order_lines(_lines(spark, data_dir), read_table(spark, data_dir, "markets"))
+    totals = checked.groupBy("market").agg(F.count(F.lit(1)).alias("_rows"))
+    broken = checked.select("market", F.explode("reasons").alias("reason")).groupBy("market", "reason").agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+    return broken.join(totals, "market").select(
+        "market", "reason", "n_rows", (F.col("n_rows") / F.col("_rows")).alias("share")
+    )
+
+
+ORDER_LINES_QUALITY_SUMMARY_SQL = f"""
+WITH v AS ({ORDER_LINES_VALIDATION_SQL}), t AS (SELECT market, count(*) AS rows_ FROM order_lines GROUP BY 1)
+SELECT v.market, r.reason, CAST(count(*) AS BIGINT) AS n_rows, count(*) / any_value(t.rows_) AS share
+FROM v, unnest(v.reasons) AS r(reason) JOIN t ON t.market = v.market
+GROUP BY 1, 2"""
