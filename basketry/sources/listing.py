@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.sources.paths import path_exists, qualified
+
 
 def storage_listing(spark: SparkSession, root: str, container: str) -> DataFrame:
     """Every file below ``root`` (any depth) as a listing of ``container``.
@@ -18,13 +20,10 @@ def storage_listing(spark: SparkSession, root: str, container: str) -> DataFrame
     A missing folder gives an empty listing.  Like other Spark file sources, names starting with
     ``_`` or ``.`` are skipped.
     """
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     schema = "container string, name string, size_bytes bigint, last_modified timestamp"
-    if not fs.exists(path):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
-    prefix = fs.makeQualified(path).toString().rstrip("/") + "/"
+    prefix = qualified(spark, root) + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     rel = F.when(F.startswith("path", F.lit(prefix)), F.substring("path", len(prefix) + 1, 1 << 30)).otherwise(F.col("path"))
     return files.select(

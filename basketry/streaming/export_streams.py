@@ -9,12 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketry.operators.dimensions import checked_broadcast
 from basketry.operators.safe_write import replace_dataset
 from basketry.plans.ingest import ingest_exports
-
-
-def _qualified(spark: SparkSession, location: str) -> str:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
+from basketry.sources.paths import qualified
 
 
 def read_export_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -24,7 +19,7 @@ def read_export_file_stream(spark: SparkSession, landing: str, files_per_batch:
     ``modified_at`` and ``content``.  The file source records every processed file in the
     checkpoint, so a restarted stream neither skips nor repeats a file.
     """
-    root = _qualified(spark, landing) + "/"
+    root = qualified(spark, landing) + "/"
     reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

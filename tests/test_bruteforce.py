@@ -219,3 +219,14 @@ def test_approx_quantiles_within_rank_error(spark):
         for col, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             assert exact(q - 0.01) <= r[col] <= exact(q + 0.01)
             assert r[col] in vs
+
+
+def test_quarantined_records_stay_out_of_typed_orders(spark):
+    from basketry.session import dataset_home
+
+    data_dir = _data("odd")
+    problems = ingest.export_record_quarantine(spark, data_dir).count()
+    n_records = sum(1 for _ in _records("odd"))
+    typed = spark.read.parquet(dataset_home(spark, data_dir, "export_orders_typed"))
+    assert problems > 0
+    assert typed.count() == n_records - problems
