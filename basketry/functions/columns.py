@@ -90,3 +90,34 @@ def days_between(later, earlier) -> Column:
 def run_date() -> Column:
     """Today's date (the session's current date), the default reference day of calendars."""
     return F.current_date()
+
+
+#: Amounts and other decimal quantities are added in integer micro-units: exact, and
+#: independent of the order rows are added in (floating-point sums are not, so they would
+#: change with partitioning).
+MICRO = 1_000_000
+
+
+def micro_units(c) -> Column:
+    """A decimal quantity (an amount, a number of days) as a whole number of micro-units."""
+    return F.round(_col(c) * float(MICRO)).cast("bigint")
+
+
+def exact_sum(c) -> Column:
+    """Exact sum of a column to the micro-unit (nulls skipped; null when there are no values)."""
+    return F.sum(micro_units(c)) / float(MICRO)
+
+
+def exact_avg(c) -> Column:
+    """Exact mean of a column to the micro-unit (nulls skipped; null when there are no values)."""
+    return F.sum(micro_units(c)) / float(MICRO) / F.count(_col(c))
+
+
+def exact_sum_sql(c: str) -> str:
+    """:func:`exact_sum` written in SQL, for statements of the queries."""
+    return f"(CAST(sum(CAST(round(({c}) * CAST(1000000 AS DOUBLE)) AS BIGINT)) AS DOUBLE) / CAST(1000000 AS DOUBLE))"
+
+
+def exact_avg_sql(c: str) -> str:
+    """:func:`exact_avg` written in SQL."""
+    return f"({exact_sum_sql(c)} / count({c}))"

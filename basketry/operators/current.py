@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.columns import exact_sum, exact_sum_sql
 from basketry.schemas import ORDER_LINE_COLUMNS
 
 #: Order-level fields repeated on every line; the current order takes them from one row.
@@ -77,7 +78,7 @@ def current_orders(lines: DataFrame, fields=ORDER_HEADER_FIELDS) -> DataFrame:
     # 2. one row per version
     per_version = per_line.groupBy("market", "increment_id", "updated_at").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum("row_total").alias("lines_total"),
+        exact_sum("row_total").alias("lines_total"),
         F.max("hdr").alias("hdr"),
     )
     # 3. the latest version of each order
@@ -131,7 +132,7 @@ co_v AS (
                                  ORDER BY loaded_at DESC, item_id DESC) AS rn_
     FROM co_lines) WHERE rn_ = 1
 ), co_agg AS (
-  SELECT market, increment_id, CAST(count(*) AS BIGINT) AS n_lines, sum(row_total) AS lines_total
+  SELECT market, increment_id, CAST(count(*) AS BIGINT) AS n_lines, {exact_sum_sql("row_total")} AS lines_total
   FROM (SELECT DISTINCT market, increment_id, item_id, row_total FROM co_lines) GROUP BY 1, 2
 ), co AS (
   SELECT h.market, h.increment_id, {", ".join("h." + c for c in ORDER_HEADER_FIELDS)},

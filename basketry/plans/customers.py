@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import days_between, is_unregistered, month_start
+from basketry.functions.columns import MICRO, days_between, exact_sum, exact_sum_sql, is_unregistered, micro_units, month_start
 from basketry.operators.current import CURRENT_ORDERS_CTE, current_orders
 from basketry.operators.sequence import number_in_order
 from basketry.sources.tables import read_table
@@ -29,7 +29,7 @@ def lifetime_summary(orders: DataFrame) -> DataFrame:
             F.max("created_at").alias("last_order_at"),
             F.count(F.lit(1)).alias("n_orders"),
             F.count_if(F.col("state") == "canceled").alias("n_canceled"),
-            F.coalesce(F.sum("total_paid"), F.lit(0.0)).alias("total_paid"),
+            F.coalesce(exact_sum("total_paid"), F.lit(0.0)).alias("total_paid"),
         )
     )
 
@@ -44,7 +44,7 @@ WITH {CURRENT_ORDERS_CTE}
 SELECT market, customer_email, min(created_at) AS first_order_at, max(created_at) AS last_order_at,
        CAST(count(*) AS BIGINT) AS n_orders,
        CAST(count(*) FILTER (WHERE state = 'canceled') AS BIGINT) AS n_canceled,
-       coalesce(sum(total_paid), 0.0) AS total_paid
+       coalesce({exact_sum_sql("total_paid")}, 0.0) AS total_paid
 FROM co WHERE customer_email IS NOT NULL GROUP BY 1, 2
 """
 
@@ -99,13 +99,13 @@ def interorder_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = order_history(_orders(spark, data_dir)).where(F.col("days_since_prev").isNotNull())
     per_customer = gaps.groupBy("market", "customer_email").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("days_since_prev").alias("s"),
+        F.sum(micro_units(F.col("days_since_prev") * 86400.0)).alias("s"),
         F.max("days_since_prev").alias("mx"),
         F.count_if(F.col("days_since_prev") <= 30).alias("w30"),
     )
     return per_customer.groupBy("market").agg(
         F.sum("n").cast("bigint").alias("n_gaps"),
-        (F.sum("s") / F.sum("n")).alias("mean_gap_days"),
+        (F.sum("s") / F.sum("n") / (86400.0 * MICRO)).alias("mean_gap_days"),
         F.max("mx").alias("max_gap_days"),
         (F.sum("w30") / F.sum("n")).alias("share_within_30d"),
         F.count(F.lit(1)).alias("n_repeat_customers"),
@@ -114,7 +114,8 @@ def interorder_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INTERORDER_GAP_STATS_SQL = f"""
 WITH {HISTORY_CTE}
-SELECT market, CAST(count(*) AS BIGINT) AS n_gaps, avg(days_since_prev) AS mean_gap_days,
+SELECT market, CAST(count(*) AS BIGINT) AS n_gaps,
+       sum(CAST(round(days_since_prev * 86400.0 * CAST(1000000 AS DOUBLE)) AS BIGINT)) / count(*) / CAST(86400000000 AS DOUBLE) AS mean_gap_days,
        max(days_since_prev) AS max_gap_days,
        count(*) FILTER (WHERE days_since_prev <= 30) / count(*) AS share_within_30d,
        CAST(count(DISTINCT customer_email) AS BIGINT) AS n_repeat_customers

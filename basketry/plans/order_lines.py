@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import days_between, email_norm, month_start
+from basketry.functions.columns import days_between, email_norm, exact_sum, exact_sum_sql, month_start
 from basketry.operators.components import connected_components
 from basketry.operators.dimensions import checked_broadcast
 from basketry.operators.current import LATEST_ORDER_LINES_SQL, distinct_order_lines
@@ -126,8 +126,8 @@ def sku_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("created_at").isNotNull() & (F.col("state") != "canceled")
     )
     return lines.groupBy("market", "sku", month_start("created_at").alias("month")).agg(
-        F.sum("qty_ordered").alias("qty"),
-        F.sum("row_total").alias("revenue"),
+        exact_sum("qty_ordered").alias("qty"),
+        exact_sum("row_total").alias("revenue"),
         F.count_distinct("increment_id").alias("n_orders"),
     )
 
@@ -196,10 +196,10 @@ SELECT market, CAST(loaded_at AS DATE) AS load_date, CAST(count(*) AS BIGINT) AS
 FROM order_lines GROUP BY 1, 2"""
 
 SKU_SALES_BY_MONTH_SQL = """
-SELECT market, sku, CAST(date_trunc('month', created_at) AS DATE) AS month, sum(qty_ordered) AS qty,
-       sum(row_total) AS revenue, CAST(count(DISTINCT increment_id) AS BIGINT) AS n_orders
+SELECT market, sku, CAST(date_trunc('month', created_at) AS DATE) AS month, {qty} AS qty,
+       {revenue} AS revenue, CAST(count(DISTINCT increment_id) AS BIGINT) AS n_orders
 FROM ({latest}) WHERE created_at IS NOT NULL AND state <> 'canceled' GROUP BY 1, 2, 3""".format(
-    latest=LATEST_ORDER_LINES_SQL
+    latest=LATEST_ORDER_LINES_SQL, qty=exact_sum_sql("qty_ordered"), revenue=exact_sum_sql("row_total")
 )
 
 

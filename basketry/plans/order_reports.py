@@ -12,7 +12,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import email_norm, is_junk_label, is_unregistered, month_start
+from basketry.functions.columns import (
+    MICRO,
+    email_norm,
+    exact_avg,
+    exact_avg_sql,
+    exact_sum,
+    exact_sum_sql,
+    is_junk_label,
+    is_unregistered,
+    micro_units,
+    month_start,
+)
 from basketry.operators.current import CURRENT_ORDERS_CTE, current_orders, current_orders_table
 from basketry.operators.dimensions import checked_broadcast
 from basketry.sources.tables import read_table
@@ -69,7 +80,7 @@ def cancellation_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_orders"),
             F.count_if(canceled).alias("n_canceled"),
-            F.coalesce(F.sum(F.when(canceled, F.col("total_canceled"))), F.lit(0.0)).alias("canceled_amount"),
+            F.coalesce(exact_sum(F.when(canceled, F.col("total_canceled"))), F.lit(0.0)).alias("canceled_amount"),
         )
         .select(
             "market",
@@ -89,9 +100,9 @@ def average_order_value_by_month(spark: SparkSession, data_dir: str) -> DataFram
         .groupBy("market", "month")
         .agg(
             F.count(F.lit(1)).alias("n_orders"),
-            F.avg("total_paid").alias("avg_paid"),
+            exact_avg("total_paid").alias("avg_paid"),
             F.avg("n_lines").alias("avg_lines"),
-            F.avg("lines_total").alias("avg_lines_total"),
+            exact_avg("lines_total").alias("avg_lines_total"),
         )
     )
 
@@ -105,7 +116,7 @@ def discount_usage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_orders"),
             F.count_if(real).alias("n_discounted"),
-            F.avg(F.when(real, F.col("discount_amount"))).alias("avg_discount"),
+            exact_avg(F.when(real, F.col("discount_amount"))).alias("avg_discount"),
         )
     )
 
@@ -126,7 +137,7 @@ def monthly_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .rollup("market", "month")
         .agg(
             F.count(F.lit(1)).alias("n_orders"),
-            F.coalesce(F.sum("total_paid"), F.lit(0.0)).alias("revenue"),
+            F.coalesce(exact_sum("total_paid"), F.lit(0.0)).alias("revenue"),
             F.grouping_id().alias("gid"),
         )
     )
@@ -162,7 +173,7 @@ def coupon_usage(orders: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_orders"),
             F.count_distinct("customer_email").alias("n_customers"),
-            F.coalesce(F.sum("total_paid"), F.lit(0.0)).alias("revenue"),
+            F.coalesce(exact_sum("total_paid"), F.lit(0.0)).alias("revenue"),
         )
     )
 
@@ -199,7 +210,7 @@ def daily_revenue(spark: SparkSession, data_dir: str, end: dt.date = DEFAULT_CAL
         _orders(spark, data_dir, "created_at", "total_paid")
         .where(F.col("created_at").isNotNull())
         .groupBy("market", F.to_date("created_at").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("total_paid").alias("rev"))
+        .agg(F.count(F.lit(1)).alias("n"), exact_sum("total_paid").alias("rev"))
     )
     # The spine has one row per market and day, so it stays small next to the orders.
     return spine.join(per_day, ["market", "day"], "left").select(
@@ -224,7 +235,7 @@ def rolling_30d_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.select(
         "market",
         "day",
-        F.sum("revenue").over(w).alias("revenue_30d"),
+        (F.sum(micro_units("revenue")).over(w) / float(MICRO)).alias("revenue_30d"),
         F.sum("n_orders").over(w).cast("bigint").alias("orders_30d"),
     )
 
@@ -290,6 +301,7 @@ _CO = f"WITH {CURRENT_ORDERS_CTE}"
 _MONTH = "CAST(date_trunc('month', created_at) AS DATE)"
 _UNREG = "(customer_is_guest IS NULL OR customer_is_guest = 1)"
 _JUNK = "({c} LIKE '%Default Stock%' OR {c} LIKE '%shipping_assignments%')"
+_REV = exact_sum_sql("total_paid")
 
 GUEST_SHARE_BY_MONTH_SQL = f"""{_CO}
 SELECT market, {_MONTH} AS month, CAST(count(*) AS BIGINT) AS n_orders,
@@ -301,20 +313,19 @@ CANCELLATION_RATE_BY_MONTH_SQL = f"""{_CO}
 SELECT market, {_MONTH} AS month, CAST(count(*) AS BIGINT) AS n_orders,
        CAST(count(*) FILTER (WHERE state = 'canceled') AS BIGINT) AS n_canceled,
        count(*) FILTER (WHERE state = 'canceled') / count(*) AS cancel_rate,
-       coalesce(sum(total_canceled) FILTER (WHERE state = 'canceled'), 0.0) AS canceled_amount
+       coalesce({exact_sum_sql("CASE WHEN state = 'canceled' THEN total_canceled END")}, 0.0) AS canceled_amount
 FROM co WHERE created_at IS NOT NULL GROUP BY 1, 2"""
 
 AVERAGE_ORDER_VALUE_BY_MONTH_SQL = f"""{_CO}
-SELECT market, {_MONTH} AS month, CAST(count(*) AS BIGINT) AS n_orders, avg(total_paid) AS avg_paid,
-       avg(n_lines) AS avg_lines, avg(lines_total) AS avg_lines_total
+SELECT market, {_MONTH} AS month, CAST(count(*) AS BIGINT) AS n_orders, {exact_avg_sql("total_paid")} AS avg_paid,
+       avg(n_lines) AS avg_lines, {exact_avg_sql("lines_total")} AS avg_lines_total
 FROM co WHERE created_at IS NOT NULL GROUP BY 1, 2"""
 
 DISCOUNT_USAGE_BY_MONTH_SQL = f"""{_CO}
 SELECT market, {_MONTH} AS month, CAST(count(*) AS BIGINT) AS n_orders,
        CAST(count(*) FILTER (WHERE discount_description IS NOT NULL
             AND NOT {_JUNK.format(c="discount_description")}) AS BIGINT) AS n_discounted,
-       avg(discount_amount) FILTER (WHERE discount_description IS NOT NULL
-            AND NOT {_JUNK.format(c="discount_description")}) AS avg_discount
+       {exact_avg_sql("CASE WHEN discount_description IS NOT NULL AND NOT " + _JUNK.format(c="discount_description") + " THEN discount_amount END")} AS avg_discount
 FROM co WHERE created_at IS NOT NULL GROUP BY 1, 2"""
 
 HOURLY_ORDER_PROFILE_SQL = f"""{_CO}
@@ -323,9 +334,9 @@ SELECT market, CAST(isodow(created_at) AS INTEGER) AS weekday, CAST(hour(created
 FROM co WHERE created_at IS NOT NULL GROUP BY 1, 2, 3"""
 
 MONTHLY_REVENUE_ROLLUP_SQL = f"""{_CO}, d AS (SELECT market, {_MONTH} AS month, total_paid FROM co WHERE created_at IS NOT NULL)
-SELECT 'month' AS level, market, month, CAST(count(*) AS BIGINT) AS n_orders, coalesce(sum(total_paid), 0.0) AS revenue FROM d GROUP BY 2, 3
-UNION ALL SELECT 'market', market, NULL, CAST(count(*) AS BIGINT), coalesce(sum(total_paid), 0.0) FROM d GROUP BY 2
-UNION ALL SELECT 'all', NULL, NULL, CAST(count(*) AS BIGINT), coalesce(sum(total_paid), 0.0) FROM d"""
+SELECT 'month' AS level, market, month, CAST(count(*) AS BIGINT) AS n_orders, coalesce({_REV}, 0.0) AS revenue FROM d GROUP BY 2, 3
+UNION ALL SELECT 'market', market, NULL, CAST(count(*) AS BIGINT), coalesce({_REV}, 0.0) FROM d GROUP BY 2
+UNION ALL SELECT 'all', NULL, NULL, CAST(count(*) AS BIGINT), coalesce({_REV}, 0.0) FROM d"""
 
 PAYMENT_METHOD_MIX_SQL = f"""{_CO}
 SELECT market, {", ".join(f"CAST(count(*) FILTER (WHERE payment_method = '{m}') AS BIGINT) AS {m}" for m in PAYMENT_METHODS)},
@@ -340,7 +351,7 @@ FROM co GROUP BY 1, 2"""
 
 COUPON_USAGE_SUMMARY_SQL = f"""{_CO}
 SELECT market, upper(trim(coupon_code)) AS coupon, CAST(count(*) AS BIGINT) AS n_orders,
-       CAST(count(DISTINCT customer_email) AS BIGINT) AS n_customers, coalesce(sum(total_paid), 0.0) AS revenue
+       CAST(count(DISTINCT customer_email) AS BIGINT) AS n_customers, coalesce({_REV}, 0.0) AS revenue
 FROM co WHERE coupon_code IS NOT NULL AND trim(coupon_code) <> '' AND NOT {_JUNK.format(c="coupon_code")}
 GROUP BY 1, 2"""
 
@@ -351,12 +362,13 @@ SELECT market, CAST(rank AS INTEGER) AS rank, coupon, n_orders FROM (
 
 DAILY_MARKET_REVENUE_CALENDAR_SQL = f"""{_CO},
 spine AS (SELECT market, CAST(unnest(generate_series(calendar_start, DATE '2023-12-31', INTERVAL 1 DAY)) AS DATE) AS day FROM markets),
-d AS (SELECT market, CAST(created_at AS DATE) AS day, count(*) AS n, sum(total_paid) AS rev FROM co WHERE created_at IS NOT NULL GROUP BY 1, 2)
+d AS (SELECT market, CAST(created_at AS DATE) AS day, count(*) AS n, {_REV} AS rev FROM co WHERE created_at IS NOT NULL GROUP BY 1, 2)
 SELECT s.market, s.day, CAST(coalesce(d.n, 0) AS BIGINT) AS n_orders, coalesce(d.rev, 0.0) AS revenue
 FROM spine s LEFT JOIN d ON s.market = d.market AND s.day = d.day"""
 
 ROLLING_30D_REVENUE_SQL = f"""
-SELECT market, day, sum(revenue) OVER w AS revenue_30d, CAST(sum(n_orders) OVER w AS BIGINT) AS orders_30d
+SELECT market, day, sum(CAST(round(revenue * CAST(1000000 AS DOUBLE)) AS BIGINT)) OVER w / CAST(1000000 AS DOUBLE) AS revenue_30d,
+       CAST(sum(n_orders) OVER w AS BIGINT) AS orders_30d
 FROM ({DAILY_MARKET_REVENUE_CALENDAR_SQL}) WINDOW w AS (PARTITION BY market ORDER BY day ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""
 
 APPROX_SKU_HEAVY_HITTERS_SQL = """
