@@ -9,8 +9,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings the jobs are written for.  Adaptive execution re-plans joins and coalesces
-#: small shuffle partitions at run time and splits skewed join partitions.
+#: small shuffle partitions at run time and splits skewed join partitions; checkpoint files of
+#: intermediate results are removed once nothing refers to them.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
