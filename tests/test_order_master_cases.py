@@ -89,3 +89,38 @@ def test_master_does_not_depend_on_input_order(spark, sf0001):
     a = build_order_master(lines)
     b = build_order_master(shuffled)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_incremental_refresh_touches_only_buckets_with_new_rows(spark, sf0001, tmp_path):
+    import os
+
+    from basketry.operators.safe_write import replace_dataset
+    from basketry.plans.order_master import customer_bucket, refresh_stored_master
+
+    lines = spark.read.parquet(f"{sf0001}/order_lines.parquet")
+    # a small late load: the rows of two customers, loaded again
+    emails = [r[0] for r in lines.where(F.col("customer_email").isNotNull()).select("customer_email").distinct().limit(2).collect()]
+    load = lines.where(F.col("customer_email").isin(emails))
+    location = str(tmp_path / "master")
+    replace_dataset(build_order_master(lines).withColumn("bucket", customer_bucket("country")), location, partition_by=["bucket"])
+
+    def snapshot():
+        out = {}
+        for root, _, names in os.walk(location):
+            for n in names:
+                with open(os.path.join(root, n), "rb") as fh:
+                    out[os.path.relpath(os.path.join(root, n), location)] = fh.read()
+        return out
+
+    touched = {f"bucket={r[0]}" for r in load.select(customer_bucket("market")).distinct().collect()}
+    before = snapshot()
+    all_lines = lines.unionByName(load)
+    refresh_stored_master(spark, location, all_lines, load)
+    after = snapshot()
+    def untouched(files):
+        return {k: v for k, v in files.items() if k.split("/")[0] not in touched}
+
+    assert untouched(before) and untouched(before) == untouched(after)
+    got = spark.read.parquet(location).drop("bucket")
+    want = build_order_master(all_lines)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
