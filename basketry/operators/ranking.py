@@ -15,12 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.dimensions import checked_broadcast
-
 #: Buckets per unit of log(1 + |x|): 64 gives buckets about 1.6 % wide.
 _BUCKETS_PER_LOG_UNIT = 64
-#: Rank tables up to this many rows are broadcast to the join; larger ones are shuffled.
-_BROADCAST_ROWS = 1_000_000
 
 
 def _log_bucket(x: Column) -> Column:
@@ -48,4 +44,6 @@ def count_better_or_worse(
     across = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(across), F.lit(0))).drop("_t")
     ranks = local.join(offsets, [*g, "_b"]).select(*g, value, (F.col("_off") + F.col("_local")).alias(out))
-    return df.join(checked_broadcast(ranks, _BROADCAST_ROWS), [*g, value])
+    # One row per distinct value: adaptive execution broadcasts it when its measured size is
+    # small (few distinct values) and shuffles both sides otherwise, splitting hot values.
+    return df.join(ranks, [*g, value])
