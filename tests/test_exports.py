@@ -146,7 +146,7 @@ def test_incremental_ingest_is_idempotent(spark, tmp_path):
         ],
     )
     specs = _specs(spark, ["id", "coupon"])
-    # the log already holds a.csv
+    # a made-up ingest log that already holds a.csv
     log = spark.createDataFrame([("wasbs://raw-exports@shopstore01.blob.core.example/raw/it/orders/a.csv",)], "filenm string")
     table, own_log = str(tmp_path / "table"), str(tmp_path / "log")
     first = ingest_new_exports(files, specs, log, table, own_log, "run-1")

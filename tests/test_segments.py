@@ -29,6 +29,7 @@ def test_kmeans_laws(spark, sf001):
 
 
 def test_silhouette_equals_brute_force(spark):
+    # made-up points in three well-separated segments
     rng = np.random.default_rng(5)
     rows = []
     for date, seg in itertools.product([dt.date(2023, 1, 1), dt.date(2023, 2, 1)], range(3)):
