@@ -124,3 +124,12 @@ def test_incremental_refresh_touches_only_buckets_with_new_rows(spark, sf0001, t
     got = spark.read.parquet(location).drop("bucket")
     want = build_order_master(all_lines)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_top_k_reports_limit_rows_before_the_shuffle(spark, sf0001):
+    from basketry.plans.customers import top_customers_per_market
+    from basketry.plans.order_reports import top_coupons_per_market
+
+    for query in (top_customers_per_market, top_coupons_per_market):
+        plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "WindowGroupLimit" in plan
