@@ -87,3 +87,25 @@ def test_freshness_limits(spark, tmp_path):
     listing.write.parquet(str(tmp_path / "blob_listing.parquet"))
     got = {r["dataset"]: (r["age_hours"], r["is_stale"]) for r in dataset_freshness(spark, str(tmp_path)).collect()}
     assert got == {"at_limit": (12.0, False), "too_old": (13.0, True), "empty": (None, True), "no_limit": (13.0, False)}
+
+
+def test_late_arrival_boundary(spark, tmp_path):
+    import datetime as dt
+
+    from basketry.plans.order_lines import late_arrival_report
+    from basketry.schemas import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA
+
+    created = dt.datetime(2023, 3, 1, 8, 0)
+    rows = []
+    # made-up lines loaded exactly 7 days, 7 days and a second, and never timed after the order
+    for i, (c, loaded) in enumerate(
+        [(created, created + dt.timedelta(days=7)), (created, created + dt.timedelta(days=7, seconds=1)), (None, created)]
+    ):
+        r = dict.fromkeys(ORDER_LINE_COLUMNS)
+        r.update(item_id=i, order_id=i, market="IT", created_at=c, updated_at=created, loaded_at=loaded,
+                 increment_id=str(i), state="new", status="new", sku="S", qty_ordered=1.0, row_total=1.0)
+        rows.append(tuple(r[k] for k in ORDER_LINE_COLUMNS))
+    spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(str(tmp_path / "order_lines.parquet"))
+    got = {str(r["load_date"]): (r["n_rows"], r["n_late"], r["max_delay_days"]) for r in late_arrival_report(spark, str(tmp_path)).collect()}
+    assert got["2023-03-08"] == (2, 1, 7 + 1 / 86400)
+    assert got["2023-03-01"] == (1, 0, None)
