@@ -109,3 +109,21 @@ def test_late_arrival_boundary(spark, tmp_path):
     got = {str(r["load_date"]): (r["n_rows"], r["n_late"], r["max_delay_days"]) for r in late_arrival_report(spark, str(tmp_path)).collect()}
     assert got["2023-03-08"] == (2, 1, 7 + 1 / 86400)
     assert got["2023-03-01"] == (1, 0, None)
+
+
+def test_resent_files_tie_break_on_path(spark, tmp_path):
+    import datetime as dt
+
+    from basketry.plans.storage_audit import resent_export_files
+
+    t = dt.datetime(2023, 5, 1, 2, 0, tzinfo=dt.timezone.utc)
+    # made-up export files: three copies of one content, two of them sent at the same time
+    rows = [("raw/it/orders/b.csv", "raw/it/orders", "IT", t, "h\n1"),
+            ("raw/it/orders/a.csv", "raw/it/orders", "IT", t, "h\n1"),
+            ("raw/it/orders/c.csv", "raw/it/orders", "IT", t + dt.timedelta(hours=1), "h\n1"),
+            ("raw/it/orders/d.csv", "raw/it/orders", "IT", t, "h\r\n1")]
+    spark.createDataFrame(rows, "file_path string, prefix string, market string, modified_at timestamp, content string").write.parquet(
+        str(tmp_path / "order_exports.parquet")
+    )
+    got = sorted(tuple(r) for r in resent_export_files(spark, str(tmp_path)).collect())
+    assert got == [("raw/it/orders/b.csv", "raw/it/orders/a.csv", 3), ("raw/it/orders/c.csv", "raw/it/orders/a.csv", 3)]
