@@ -127,3 +127,24 @@ def test_resent_files_tie_break_on_path(spark, tmp_path):
     )
     got = sorted(tuple(r) for r in resent_export_files(spark, str(tmp_path)).collect())
     assert got == [("raw/it/orders/b.csv", "raw/it/orders/a.csv", 3), ("raw/it/orders/c.csv", "raw/it/orders/a.csv", 3)]
+
+
+def test_coupon_normalisation_and_junk(spark, tmp_path):
+    import datetime as dt
+
+    from basketry.plans.order_reports import coupon_usage_summary
+    from basketry.schemas import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA
+
+    t = dt.datetime(2023, 2, 1, 9, 0)
+    # made-up orders: case and space variants of one coupon, an empty code and two placeholder labels
+    coupons = ["save10", " SAVE10 ", "Save10", "   ", "Default Stock 1", "shipping assignments", None]
+    rows = []
+    for i, code in enumerate(coupons):
+        r = dict.fromkeys(ORDER_LINE_COLUMNS)
+        r.update(item_id=i, order_id=i, market="PL", created_at=t, updated_at=t, loaded_at=t, increment_id=str(i),
+                 customer_email=f"c{i % 2}@example.invalid", coupon_code=code, total_paid=10.0, state="new",
+                 status="new", sku="S", qty_ordered=1.0, row_total=10.0)
+        rows.append(tuple(r[k] for k in ORDER_LINE_COLUMNS))
+    spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(str(tmp_path / "order_lines.parquet"))
+    got = [tuple(r) for r in coupon_usage_summary(spark, str(tmp_path)).collect()]
+    assert got == [("PL", "SAVE10", 3, 2, 30.0)]
