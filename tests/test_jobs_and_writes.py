@@ -148,3 +148,22 @@ def test_coupon_normalisation_and_junk(spark, tmp_path):
     spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(str(tmp_path / "order_lines.parquet"))
     got = [tuple(r) for r in coupon_usage_summary(spark, str(tmp_path)).collect()]
     assert got == [("PL", "SAVE10", 3, 2, 30.0)]
+
+
+def test_weekday_numbering(spark, tmp_path):
+    import datetime as dt
+
+    from basketry.plans.order_reports import hourly_order_profile
+    from basketry.schemas import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA
+
+    # made-up orders on Monday 2023-01-02 at 00:30 and Sunday 2023-01-08 at 23:59
+    times = [dt.datetime(2023, 1, 2, 0, 30), dt.datetime(2023, 1, 8, 23, 59)]
+    rows = []
+    for i, t in enumerate(times):
+        r = dict.fromkeys(ORDER_LINE_COLUMNS)
+        r.update(item_id=i, order_id=i, market="CZ", created_at=t, updated_at=t, loaded_at=t, increment_id=str(i),
+                 state="new", status="new", sku="S", qty_ordered=1.0, row_total=1.0)
+        rows.append(tuple(r[k] for k in ORDER_LINE_COLUMNS))
+    spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(str(tmp_path / "order_lines.parquet"))
+    got = sorted(tuple(r) for r in hourly_order_profile(spark, str(tmp_path)).collect())
+    assert got == [("CZ", 1, 0, 1), ("CZ", 7, 23, 1)]
