@@ -167,3 +167,27 @@ def test_weekday_numbering(spark, tmp_path):
     spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(str(tmp_path / "order_lines.parquet"))
     got = sorted(tuple(r) for r in hourly_order_profile(spark, str(tmp_path)).collect())
     assert got == [("CZ", 1, 0, 1), ("CZ", 7, 23, 1)]
+
+
+def test_guest_conversion_rules(spark, tmp_path):
+    import datetime as dt
+
+    from basketry.plans.customers import guest_conversion
+    from basketry.schemas import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA
+
+    d = dt.datetime
+    # made-up customers: a converts (null flag = guest, then registered), b stays a guest,
+    # c starts registered, and a same-second tie is broken by the order number
+    orders = [("a@example.invalid", d(2023, 1, 1), "1", None), ("a@example.invalid", d(2023, 2, 1), "2", 0),
+              ("b@example.invalid", d(2023, 1, 1), "3", 1), ("b@example.invalid", d(2023, 3, 1), "4", 1),
+              ("c@example.invalid", d(2023, 1, 1), "5", 0), ("c@example.invalid", d(2023, 1, 1), "6", 1)]
+    rows = []
+    for i, (email, t, inc, guest) in enumerate(orders):
+        r = dict.fromkeys(ORDER_LINE_COLUMNS)
+        r.update(item_id=i, order_id=i, market="RO", created_at=t, updated_at=t, loaded_at=t, increment_id=inc,
+                 customer_email=email, customer_is_guest=guest, state="new", status="new", sku="S",
+                 qty_ordered=1.0, row_total=1.0)
+        rows.append(tuple(r[k] for k in ORDER_LINE_COLUMNS))
+    spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(str(tmp_path / "order_lines.parquet"))
+    got = [tuple(r) for r in guest_conversion(spark, str(tmp_path)).collect()]
+    assert got == [("RO", 2, 1, 0.5)]
