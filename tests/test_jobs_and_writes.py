@@ -191,3 +191,24 @@ def test_guest_conversion_rules(spark, tmp_path):
     spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(str(tmp_path / "order_lines.parquet"))
     got = [tuple(r) for r in guest_conversion(spark, str(tmp_path)).collect()]
     assert got == [("RO", 2, 1, 0.5)]
+
+
+def test_cohort_offsets_cross_years(spark, tmp_path):
+    import datetime as dt
+
+    from basketry.plans.customers import customer_cohort_retention
+    from basketry.schemas import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA
+
+    d = dt.datetime
+    # made-up customers: x orders in December and again in January and March, y only in December
+    orders = [("x@example.invalid", d(2022, 12, 31, 23, 0)), ("x@example.invalid", d(2023, 1, 1, 0, 5)),
+              ("x@example.invalid", d(2023, 3, 15)), ("y@example.invalid", d(2022, 12, 5))]
+    rows = []
+    for i, (email, t) in enumerate(orders):
+        r = dict.fromkeys(ORDER_LINE_COLUMNS)
+        r.update(item_id=i, order_id=i, market="SK", created_at=t, updated_at=t, loaded_at=t, increment_id=str(i),
+                 customer_email=email, state="new", status="new", sku="S", qty_ordered=1.0, row_total=1.0)
+        rows.append(tuple(r[k] for k in ORDER_LINE_COLUMNS))
+    spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(str(tmp_path / "order_lines.parquet"))
+    got = sorted((r["month_offset"], r["n_active"], r["cohort_size"], r["retention"]) for r in customer_cohort_retention(spark, str(tmp_path)).collect())
+    assert got == [(0, 2, 2, 1.0), (1, 1, 2, 0.5), (3, 1, 2, 0.5)]
