@@ -212,3 +212,24 @@ def test_cohort_offsets_cross_years(spark, tmp_path):
     spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(str(tmp_path / "order_lines.parquet"))
     got = sorted((r["month_offset"], r["n_active"], r["cohort_size"], r["retention"]) for r in customer_cohort_retention(spark, str(tmp_path)).collect())
     assert got == [(0, 2, 2, 1.0), (1, 1, 2, 0.5), (3, 1, 2, 0.5)]
+
+
+def test_gap_of_exactly_thirty_days_counts_as_within(spark, tmp_path):
+    import datetime as dt
+
+    from basketry.plans.customers import interorder_gap_stats
+    from basketry.schemas import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA
+
+    t = dt.datetime(2023, 4, 1, 12, 0)
+    # made-up customer with gaps of exactly 30 days and of 30 days and one second
+    times = [t, t + dt.timedelta(days=30), t + dt.timedelta(days=60, seconds=1)]
+    rows = []
+    for i, ts in enumerate(times):
+        r = dict.fromkeys(ORDER_LINE_COLUMNS)
+        r.update(item_id=i, order_id=i, market="IT", created_at=ts, updated_at=ts, loaded_at=ts, increment_id=str(i),
+                 customer_email="z@example.invalid", state="new", status="new", sku="S", qty_ordered=1.0, row_total=1.0)
+        rows.append(tuple(r[k] for k in ORDER_LINE_COLUMNS))
+    spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(str(tmp_path / "order_lines.parquet"))
+    (row,) = interorder_gap_stats(spark, str(tmp_path)).collect()
+    assert (row["n_gaps"], row["share_within_30d"], row["n_repeat_customers"]) == (2, 0.5, 1)
+    assert row["max_gap_days"] == 30 + 1 / 86400
