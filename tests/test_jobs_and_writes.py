@@ -233,3 +233,23 @@ def test_gap_of_exactly_thirty_days_counts_as_within(spark, tmp_path):
     (row,) = interorder_gap_stats(spark, str(tmp_path)).collect()
     assert (row["n_gaps"], row["share_within_30d"], row["n_repeat_customers"]) == (2, 0.5, 1)
     assert row["max_gap_days"] == 30 + 1 / 86400
+
+
+def test_split_order_report_counts_raw_variants(spark, tmp_path):
+    import datetime as dt
+
+    from basketry.plans.order_master import split_order_report
+    from basketry.schemas import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA
+
+    t = dt.datetime(2023, 6, 1, 10, 0)
+    # made-up order 77 seen with two statuses and with a null and a real coupon; order 78 is whole
+    variants = [("77", "pending", None), ("77", "complete", None), ("77", "complete", "SAVE5"), ("78", "new", None)]
+    rows = []
+    for i, (inc, status, coupon) in enumerate(variants):
+        r = dict.fromkeys(ORDER_LINE_COLUMNS)
+        r.update(item_id=i, order_id=int(inc), market="IT", created_at=t, updated_at=t, loaded_at=t, increment_id=inc,
+                 status=status, state=status, coupon_code=coupon, sku="S", qty_ordered=1.0, row_total=1.0)
+        rows.append(tuple(r[k] for k in ORDER_LINE_COLUMNS))
+    spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(str(tmp_path / "order_lines.parquet"))
+    got = [tuple(r) for r in split_order_report(spark, str(tmp_path)).collect()]
+    assert got == [("IT", "77", 3, ["complete", "pending"], 2)]
