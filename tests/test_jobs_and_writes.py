@@ -253,3 +253,12 @@ def test_split_order_report_counts_raw_variants(spark, tmp_path):
     spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(str(tmp_path / "order_lines.parquet"))
     got = [tuple(r) for r in split_order_report(spark, str(tmp_path)).collect()]
     assert got == [("IT", "77", 3, ["complete", "pending"], 2)]
+
+
+def test_status_shares_add_up_per_market(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from basketry.plans.order_reports import order_status_mix
+
+    totals = order_status_mix(spark, sf0001).groupBy("market").agg(F.sum("share").alias("s")).collect()
+    assert totals and all(abs(r["s"] - 1.0) < 1e-12 for r in totals)
