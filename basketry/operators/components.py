@@ -1,11 +1,15 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Labels start as each node's own key and repeatedly take the least label among a node's
-neighbours, followed by a pointer-jumping step (a node adopts its label's label), so long
-chains collapse in few rounds.  Every round is a join and an aggregation over the edges; the
-label table is checkpointed to the shared folder each round, so the plan does not grow with the
-number of rounds and a lost executor only recomputes one round.  The driver only sees the
-number of labels that changed in each round.
+Each round every node that has a smaller neighbour hooks onto its least one, the hooks are
+followed to their roots by pointer jumping, and the edges are rewritten to join roots only.
+A node that keeps its place through two rounds has absorbed a neighbour of its own, so the
+number of remaining nodes at least halves every two rounds, whatever the shape of the graph:
+the rounds grow with the logarithm of the longest chain and need no limit.
+
+Every step is a join or an aggregation; its result is checkpointed to the shared folder, so the
+plan does not grow with the rounds and a lost executor only costs re-reading files.  Joins on a
+node with very many neighbours have plain exchanges on both sides, which adaptive execution
+splits.  The driver only learns whether edges or unfinished jumps remain.
 """
 
 from __future__ import annotations
@@ -14,34 +18,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _rewrite(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the keys in ``column`` by their roots; keys that are roots themselves stay."""
+    moved = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
+    return df.join(moved, column, "left").withColumn(column, F.coalesce("_root", column)).drop("_root")
+
+
+def _roots(hooks: DataFrame) -> DataFrame:
+    """Follow ``(node, root)`` hooks until every root is a node that has no hook itself."""
+    while True:
+        further = hooks.select(F.col("node").alias("root"), F.col("root").alias("_next"))
+        jumped = hooks.join(further, "root", "left").select(
+            "node", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("moved")
+        ).checkpoint()
+        hooks = jumped.drop("moved")
+        if jumped.where("moved").isEmpty():
+            return hooks
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)``, ``edges(src, dst)`` -> ``(node, component)``.
 
     ``component`` is the least node key of the node's component (node keys must be
     orderable: strings, numbers or structs of them).  Nodes without edges are their own
-    component.
+    component; edges with a null end are ignored.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        # least label among the neighbours, or the node's own
-        via = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst")
-        best = via.groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
-        step = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-        # pointer jumping: take the label's own label
-        jumped = step.join(
-            step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("node", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    labels = nodes.select("node").distinct().withColumn("component", F.col("node"))
+    edges = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    while True:
+        edges = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct().checkpoint()
+        if edges.isEmpty():
+            return labels
+        # The larger end of every edge has a smaller neighbour, so these are all the hooks.
+        roots = _roots(edges.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("root")).checkpoint())
+        labels = _rewrite(labels, "component", roots).checkpoint()
+        edges = _rewrite(_rewrite(edges, "src", roots), "dst", roots).where(F.col("src") != F.col("dst"))
