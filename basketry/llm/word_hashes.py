@@ -23,6 +23,8 @@ _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_NO_LETTER = np.arange(256) < 128
+_NO_LETTER[65:91] = _NO_LETTER[97:123] = False
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -46,10 +48,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def _hash_block(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of the texts ``data[bounds[i]:bounds[i + 1]]`` and each text's first word."""
+def _hash_block(
+    data: np.ndarray, bounds: np.ndarray, separator: np.ndarray = _SEPARATOR, widths: tuple[int, ...] = ()
+) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of the texts ``data[bounds[i]:bounds[i + 1]]`` and each text's first word.
+
+    With ``widths`` the hashes have a row per word: its first ``width`` bytes for each of them.
+    """
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~_SEPARATOR[data]
+    inside[1:-1] = ~separator[data]
     starts = np.flatnonzero(np.diff(inside) == 1)
     ends = np.flatnonzero(np.diff(inside) == -1)
     # a word also ends where its text ends
@@ -61,8 +68,11 @@ def _hash_block(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     up, down = _powers(max(2 * BLOCK_BYTES, 1 << int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODE[data] * up[: len(data)], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, bounds)
+    firsts = np.searchsorted(starts, bounds)
+    if widths:
+        starts = starts[:, None]
+        ends = np.minimum(ends[:, None], starts + np.array(widths))
+    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), firsts
 
 
 def word_hashes(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -84,6 +94,21 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, np.n
         first = last
 
 
+def stem_hashes(text: bytes, widths: tuple[int, ...]) -> np.ndarray:
+    """Distinct hashes of the first ``widths`` bytes of every run of letters, letters A-Z as a-z.
+
+    A run shorter than a width counts whole.  Long texts are hashed in blocks cut at spaces.
+    """
+    found, start = [], 0
+    while start < len(text):
+        end = text.find(b" ", start + BLOCK_BYTES // 4)
+        end = len(text) if end < 0 else end
+        data = _LOWER[np.frombuffer(text[start:end], np.uint8)]
+        found.append(np.unique(_hash_block(data, np.array([0, len(data)]), _NO_LETTER, widths)[0]))
+        start = end
+    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+
+
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Hashes of every run of ``width`` consecutive words (none if there are fewer words)."""
     n = len(words) - width + 1
