@@ -103,14 +103,19 @@ def micro_units(c) -> Column:
     return F.round(_col(c) * float(MICRO)).cast("bigint")
 
 
+def exact_total(units) -> Column:
+    """Sum of whole numbers in a decimal, which has room for more than 64 bits."""
+    return F.sum(_col(units).cast("decimal(19,0)")).cast("double")
+
+
 def exact_sum(c) -> Column:
     """Exact sum of a column to the micro-unit (nulls skipped; null when there are no values)."""
-    return F.sum(micro_units(c)) / float(MICRO)
+    return exact_total(micro_units(c)) / float(MICRO)
 
 
 def exact_avg(c) -> Column:
     """Exact mean of a column to the micro-unit (nulls skipped; null when there are no values)."""
-    return F.sum(micro_units(c)) / float(MICRO) / F.count(_col(c))
+    return exact_sum(c) / F.count(_col(c))
 
 
 def exact_sum_sql(c: str) -> str:

@@ -99,13 +99,13 @@ def interorder_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = order_history(_orders(spark, data_dir)).where(F.col("days_since_prev").isNotNull())
     per_customer = gaps.groupBy("market", "customer_email").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(micro_units(F.col("days_since_prev") * 86400.0)).alias("s"),
+        F.sum(micro_units(F.col("days_since_prev") * 86400.0).cast("decimal(19,0)")).alias("s"),
         F.max("days_since_prev").alias("mx"),
         F.count_if(F.col("days_since_prev") <= 30).alias("w30"),
     )
     return per_customer.groupBy("market").agg(
         F.sum("n").cast("bigint").alias("n_gaps"),
-        (F.sum("s") / F.sum("n") / (86400.0 * MICRO)).alias("mean_gap_days"),
+        (F.sum("s").cast("double") / F.sum("n") / (86400.0 * MICRO)).alias("mean_gap_days"),
         F.max("mx").alias("max_gap_days"),
         (F.sum("w30") / F.sum("n")).alias("share_within_30d"),
         F.count(F.lit(1)).alias("n_repeat_customers"),

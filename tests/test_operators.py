@@ -61,6 +61,23 @@ def test_connected_components_equal_union_find(spark, seed):
     assert {r["node"]: r["component"] for r in got.collect()} == _union_find(nodes, edges)
 
 
+def test_connected_components_of_a_long_shuffled_chain(spark):
+    nodes = list(range(1200))
+    random.Random(5).shuffle(nodes)
+    got = connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "node int"),
+        spark.createDataFrame(list(zip(nodes, nodes[1:])), "src int, dst int"),
+    )
+    assert {tuple(r) for r in got.collect()} == {(n, 0) for n in nodes}
+
+
+def test_sums_above_64_bits_of_micro_units(spark):
+    from basketry.functions.columns import exact_avg, exact_sum
+
+    rows = spark.range(20).select(F.lit(9e12).alias("amount"))
+    assert tuple(rows.select(exact_sum("amount"), exact_avg("amount")).first()) == (1.8e14, 9e12)
+
+
 @pytest.mark.parametrize("worse_is_greater", [True, False])
 def test_count_worse_equals_rank(spark, worse_is_greater):
     from basketry.operators.ranking import count_better_or_worse
