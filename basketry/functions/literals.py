@@ -21,11 +21,11 @@ from pyspark.sql import types as T
 def _jsonable(value):
     if isinstance(value, dict):
         return {str(k): _jsonable(v) for k, v in value.items()}
-    if isinstance(value, (list, tuple, set, frozenset)):
+    if isinstance(value, list):
         return [_jsonable(v) for v in value]
     if isinstance(value, float) and not math.isfinite(value):
         return None
-    if isinstance(value, (bytes, complex)):
+    if isinstance(value, (tuple, set, bytes, complex)):
         return str(value)
     return value
 

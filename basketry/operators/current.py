@@ -2,8 +2,7 @@
 
 The backend re-sends an order whenever it changes: every line of the new version arrives again
 with a later ``updated_at``.  Loads may repeat rows exactly and may arrive late.  These
-operators reduce the loaded rows to the latest version, using only aggregations (which combine
-map-side before shuffling and so stay balanced even when one order or customer is very large).
+operators reduce the loaded rows to the latest version, using only aggregations.
 """
 
 from __future__ import annotations
@@ -71,7 +70,10 @@ def current_orders(lines: DataFrame, fields=ORDER_HEADER_FIELDS) -> DataFrame:
     """
     fields = [f for f in ORDER_HEADER_FIELDS if f in set(fields)]
     hdr = F.struct("loaded_at", "item_id", *fields)
-    # 1. distinct lines of each version (exact repeats collapse before the shuffle)
+    # One shuffle by order serves all three steps.  An order has few rows, so no task gets many.
+    used = dict.fromkeys(["market", "increment_id", "updated_at", "item_id", "row_total", "loaded_at", *fields])
+    lines = lines.select(*used).repartition("market", "increment_id")
+    # 1. distinct lines of each version
     per_line = lines.groupBy("market", "increment_id", "updated_at", "item_id").agg(
         F.max("row_total").alias("row_total"), F.max(hdr).alias("hdr")
     )
@@ -100,16 +102,17 @@ def current_orders_table(lines: DataFrame) -> DataFrame:
     return current_orders(lines, CURRENT_ORDER_COLUMNS).select(*CURRENT_ORDER_COLUMNS)
 
 
-def latest_order_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``item_id``: its newest version.
+def latest_order_lines(lines: DataFrame, fields=ORDER_LINE_COLUMNS) -> DataFrame:
+    """One row per ``item_id``: its newest version, with the ``fields`` asked for.
 
     Newest means greatest ``updated_at``, then ``loaded_at``, then the remaining columns compared
     left to right with nulls lowest, which makes the choice deterministic.
     """
-    rest = [c for c in ORDER_LINE_COLUMNS if c not in ("item_id", "updated_at", "loaded_at")]
+    columns = [c for c in ORDER_LINE_COLUMNS if c in {"item_id", "updated_at", "loaded_at", *fields}]
+    rest = [c for c in columns if c not in ("item_id", "updated_at", "loaded_at")]
     best = F.max(F.struct("updated_at", "loaded_at", *rest)).alias("b")
     return lines.groupBy("item_id").agg(best).select(
-        *[F.col("item_id") if c == "item_id" else F.col(f"b.{c}").alias(c) for c in ORDER_LINE_COLUMNS]
+        *[F.col("item_id") if c == "item_id" else F.col(f"b.{c}").alias(c) for c in columns]
     )
 
 

@@ -1,18 +1,31 @@
-"""Replacing a stored Parquet dataset without ever leaving readers with a half-written one.
+"""Stored Parquet tables that switch from one complete version to the next.
 
 Spark's plain ``mode("overwrite")`` deletes the destination before the new files exist, so a
 failed job loses the old data, and a job that reads its own destination destroys its input.
-Here the result is first written completely to a hidden sibling staging folder; only then is
-the old dataset moved aside and the staging folder renamed into place.  On HDFS and local
-disks both renames are cheap metadata operations.  (On object stores without atomic rename the
-switch is a copy; the old data is still only moved aside after the new copy is complete.)
+Here every write goes to a new folder below the table's location.  Only when it is complete does
+one small file, ``_versions/<number>``, name the folders that make up the table from now on.
+Readers follow the newest of these files:
+
+* a stop at any point leaves the previous version in force, and a rerun starts from it;
+* a version may replace any number of partitions at once;
+* DataFrames read earlier keep working, because no data file is moved or deleted.
+
+Folders that no recent version names can be deleted by whoever looks after the storage, once no
+job reads them any more.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pyspark.sql import DataFrame
+#: Partition column of the written folders; the table keeps its own column as well.
+_PART = "part"
 
 
 def _fs(spark, location: str):
@@ -21,65 +34,94 @@ def _fs(spark, location: str):
     return jvm, path, path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _swap_into_place(spark, staged: str, location: str) -> None:
-    jvm, dest, fs = _fs(spark, location)
-    Path = jvm.org.apache.hadoop.fs.Path
-    staged_path = Path(staged)
-    backup = None
-    if fs.exists(dest):
-        backup = Path(dest.getParent(), f".{dest.getName()}.previous-{uuid.uuid4().hex}")
-        if not fs.rename(dest, backup):
-            raise OSError(f"could not move {location} aside")
-    else:
-        fs.mkdirs(dest.getParent())
-    if not fs.rename(staged_path, dest):
-        if backup is not None:
-            fs.rename(backup, dest)
-        raise OSError(f"could not move the new data into {location}")
-    if backup is not None:
-        # The displaced previous version, moved aside by this call.
-        fs.delete(backup, True)
-
-
-def _write_staged(df: DataFrame, staged: str, partition_by=None) -> None:
-    spark = df.sparkSession
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+def _newest(spark: SparkSession, location: str) -> tuple[int, dict | None]:
+    """Number and content of the newest complete version (0 and None if there is none)."""
+    jvm, folder, fs = _fs(spark, f"{location}/_versions")
+    if not fs.exists(folder):
+        return 0, None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(folder)), reverse=True)
+    for name in (n for n in names if n.isdigit()):
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, name))
+        try:
+            return int(name), json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        except ValueError:  # its writer stopped part-way: the version before is in force
+            continue
+        finally:
+            stream.close()
+    return 0, None
+
+
+def _switch(spark: SparkSession, location: str, after: int, version: dict) -> None:
+    """Put ``version`` in force.  Fails if another writer has replaced version ``after`` meanwhile."""
+    jvm, folder, fs = _fs(spark, f"{location}/_versions")
+    taken = max([after, *(int(n) for s in (fs.listStatus(folder) if fs.exists(folder) else []) if (n := s.getPath().getName()).isdigit())])
+    if _newest(spark, location)[0] != after:
+        raise RuntimeError(f"{location} was changed by another job; run this one again")
+    stream = fs.create(jvm.org.apache.hadoop.fs.Path(folder, f"{taken + 1:012d}"), False)
     try:
-        writer.parquet(staged)
-    except Exception:
-        _, path, fs = _fs(spark, staged)
-        if fs.exists(path):
-            fs.delete(path, True)
-        raise
+        stream.write(bytearray(json.dumps(version).encode()))
+    finally:
+        stream.close()
+
+
+def _write(df: DataFrame, location: str, partition_by: str | None) -> dict[str, str]:
+    """Write ``df`` to a new folder; partition value (or '') -> folder below ``location``."""
+    name = f"data-{uuid.uuid4().hex}"
+    if partition_by is None:
+        df.write.parquet(f"{location}/{name}")
+        return {"": name}
+    df.withColumn(_PART, F.col(partition_by).cast("string")).write.partitionBy(_PART).parquet(f"{location}/{name}")
+    _, root, fs = _fs(df.sparkSession, f"{location}/{name}")
+    folders = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+    return {f.removeprefix(f"{_PART}="): f"{name}/{f}" for f in folders if f.startswith(f"{_PART}=")}
+
+
+def dataset_exists(spark: SparkSession, location: str) -> bool:
+    return _newest(spark, location.rstrip("/"))[1] is not None
 
 
-def replace_dataset(df: DataFrame, location: str, partition_by=None) -> None:
-    """Write ``df`` as Parquet at ``location``, replacing what is there only once it is complete."""
-    spark = df.sparkSession
-    _, dest, _ = _fs(spark, location)
-    staged = str(dest.getParent().toString()) + f"/.{dest.getName()}.staging-{uuid.uuid4().hex}"
-    _write_staged(df, staged, partition_by)
-    _swap_into_place(spark, staged, location)
+def dataset_paths(spark: SparkSession, location: str, values: Iterable | None = None) -> list[str]:
+    """Folders that make up the table, or only its partitions with these ``values``."""
+    location = location.rstrip("/")
+    version = _newest(spark, location)[1]
+    if version is None:
+        raise FileNotFoundError(f"no table is stored at {location}")
+    wanted = None if values is None else {str(v) for v in values}
+    return [f"{location}/{folder}" for part, folder in version["folders"].items() if wanted is None or part in wanted]
 
 
-def replace_partition(df: DataFrame, location: str, column: str, value: str) -> None:
-    """Replace the single partition ``column=value`` of a partitioned dataset.
+def read_dataset(spark: SparkSession, location: str, values: Iterable | None = None) -> DataFrame:
+    """The table in its newest version, or only its partitions with these ``values``.
 
-    ``df`` holds the partition's rows without the partition column.  Other partitions are not
-    touched, so their files stay byte for byte as they were.
+    Columns that only some partitions have are null elsewhere.
     """
-    spark = df.sparkSession
-    target = f"{location.rstrip('/')}/{column}={value}"
-    staged = f"{location.rstrip('/')}/.{column}={value}.staging-{uuid.uuid4().hex}"
-    _write_staged(df, staged)
-    _swap_into_place(spark, staged, target)
+    location = location.rstrip("/")
+    paths = dataset_paths(spark, location, values)
+    schema = T.StructType.fromJson(_newest(spark, location)[1]["schema"])
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def append_dataset(df: DataFrame, location: str) -> None:
-    """Append ``df`` to a Parquet dataset (creating it when missing)."""
-    df.write.mode("append").parquet(location)
+def replace_dataset(df: DataFrame, location: str, partition_by: str | None = None) -> None:
+    """Store ``df`` as the whole table, in place of what was there."""
+    spark, location = df.sparkSession, location.rstrip("/")
+    after, _ = _newest(spark, location)
+    folders = _write(df, location, partition_by)
+    _switch(spark, location, after, {"schema": df.schema.jsonValue(), "folders": folders})
+
+
+def replace_partitions(df: DataFrame, location: str, column: str, values: Iterable = ()) -> None:
+    """Replace the partitions that ``df`` has rows for, and those with ``values``, in one switch.
+
+    The table is created if it is missing.  Files of other partitions are not touched.
+    """
+    spark, location = df.sparkSession, location.rstrip("/")
+    after, version = _newest(spark, location)
+    version = version or {"schema": T.StructType([]).jsonValue(), "folders": {}}
+    kept = {part: folder for part, folder in version["folders"].items() if part not in {str(v) for v in values}}
+    fields = T.StructType.fromJson(version["schema"]).fields
+    fields += [f for f in df.schema.fields if f.name not in {known.name for known in fields}]
+    folders = kept | _write(df, location, column)
+    _switch(spark, location, after, {"schema": T.StructType(fields).jsonValue(), "folders": folders})
 
 
 class StagedTable:
@@ -106,25 +148,3 @@ class StagedTable:
 
     def __exit__(self, *exc) -> None:
         self.drop()
-
-
-def replace_partitions(df: DataFrame, location: str, column: str) -> list[str]:
-    """Replace, in a dataset partitioned by ``column``, exactly the partitions ``df`` has rows for.
-
-    ``df`` is written once to a hidden staging folder (partitioned by ``column``); each staged
-    partition folder is then swapped into place.  Untouched partitions keep their files.
-    Returns the replaced partition folder names.
-    """
-    spark = df.sparkSession
-    base = location.rstrip("/")
-    staged = f"{base}/.staging-{uuid.uuid4().hex}"
-    _write_staged(df, staged, [column])
-    jvm, staged_path, fs = _fs(spark, staged)
-    replaced = []
-    for status in fs.listStatus(staged_path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{column}="):
-            _swap_into_place(spark, status.getPath().toString(), f"{base}/{name}")
-            replaced.append(name)
-    fs.delete(staged_path, True)
-    return replaced

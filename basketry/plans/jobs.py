@@ -1,4 +1,4 @@
-"""SQL jobs that replace a Parquet dataset.
+"""SQL jobs that replace a stored Parquet table (see ``basketry.operators.safe_write``).
 
 ``run_sql_job`` binds an optional source DataFrame under a view name unique to the job, runs the
 caller's SQL (``{}`` stands for the source; literal braces are doubled) and replaces the
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators.safe_write import replace_dataset
+from basketry.operators.safe_write import read_dataset, replace_dataset
 from basketry.session import dataset_home
 from basketry.sources.tables import parquet_scan, table_path
 
@@ -37,13 +37,13 @@ def run_sql_job(spark: SparkSession, sql: str, destination: str, source: DataFra
 def etl_job(spark: SparkSession, source_uri: str, destination: str, sql: str) -> DataFrame:
     """Extract a Parquet dataset, transform it with SQL, load the result over ``destination``."""
     run_sql_job(spark, sql, destination, parquet_scan(spark, source_uri))
-    return spark.read.parquet(destination)
+    return read_dataset(spark, destination)
 
 
 def transform_load_job(spark: SparkSession, destination: str, sql: str) -> DataFrame:
     """Run self-contained SQL (reading datasets by path) and load the result over ``destination``."""
     run_sql_job(spark, sql, destination)
-    return spark.read.parquet(destination)
+    return read_dataset(spark, destination)
 
 
 def etl_job_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from basketry.operators.components import connected_components
 from basketry.operators.dimensions import checked_broadcast
 from basketry.operators.current import LATEST_ORDER_LINES_SQL, distinct_order_lines
 from basketry.operators.current import latest_order_lines as latest_lines
-from basketry.operators.safe_write import replace_dataset
+from basketry.operators.safe_write import read_dataset, replace_dataset
+from basketry.plans.order_store import in_two_loads, merge_status_versions
 from basketry.schemas import ORDER_LINE_COLUMNS
 from basketry.session import dataset_home
 from basketry.sources.tables import read_table
@@ -25,7 +26,7 @@ def order_lines_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeats removed; the result is stored as Parquet and read back."""
     location = dataset_home(spark, data_dir, "order_lines_dedup")
     replace_dataset(distinct_order_lines(_lines(spark, data_dir)), location)
-    return spark.read.parquet(location)
+    return read_dataset(spark, location)
 
 
 def latest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +68,7 @@ def order_lines_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     replace_dataset(checked.where(~failing).select(*ORDER_LINE_COLUMNS), dataset_home(spark, data_dir, "order_lines_clean"))
     quarantine = dataset_home(spark, data_dir, "order_lines_quarantine")
     replace_dataset(checked.where(failing).select(*ORDER_LINE_COLUMNS, "reasons"), quarantine)
-    return spark.read.parquet(quarantine).select("item_id", "updated_at", "loaded_at", "market", "increment_id", "reasons")
-
-
-def status_versions(lines: DataFrame) -> DataFrame:
-    """One row per order version (market, increment_id, updated_at) with its state and status."""
-    return lines.groupBy("market", "increment_id", "updated_at").agg(
-        F.max(F.struct("loaded_at", "item_id", "state", "status")).alias("v")
-    ).select("market", "increment_id", "updated_at", "v.state", "v.status")
+    return read_dataset(spark, quarantine).select("item_id", "updated_at", "loaded_at", "market", "increment_id", "reasons")
 
 
 def status_history(versions: DataFrame) -> DataFrame:
@@ -92,20 +86,16 @@ def status_history(versions: DataFrame) -> DataFrame:
     )
 
 
-def merge_status_history(stored_versions: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Stored versions (market, increment_id, updated_at, state, status, loaded_at, item_id)
-    merged with a new load.  A replayed load changes nothing, and a late version is placed by
-    ``updated_at``, closing at its successor."""
-    new = new_lines.select("market", "increment_id", "updated_at", "loaded_at", "item_id", "state", "status")
-    both = stored_versions.select(*new.columns).unionByName(new)
-    return both.groupBy("market", "increment_id", "updated_at").agg(
-        F.max(F.struct("loaded_at", "item_id", "state", "status")).alias("v")
-    ).select("market", "increment_id", "updated_at", "v.state", "v.status", "v.loaded_at", "v.item_id")
-
-
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's status versions with validity intervals."""
-    return status_history(status_versions(_lines(spark, data_dir)))
+    """Each order's status versions with validity intervals, from a stored table of versions.
+
+    The order lines are merged in two loads.  Versions are placed by ``updated_at``, so a late one
+    closes at its successor.
+    """
+    location = dataset_home(spark, data_dir, "order_status_versions")
+    for load in in_two_loads(_lines(spark, data_dir)):
+        merge_status_versions(load, location)
+    return status_history(read_dataset(spark, location))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
@@ -120,9 +110,13 @@ def late_arrival_report(spark: SparkSession, data_dir: str, days: int = 7) -> Da
     )
 
 
+#: What product sales need of an order line.
+SALES_FIELDS = ("market", "sku", "created_at", "state", "qty_ordered", "row_total", "increment_id")
+
+
 def sku_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity, revenue and orders per product, market and month from current line states."""
-    lines = latest_lines(_lines(spark, data_dir)).where(
+    lines = latest_lines(_lines(spark, data_dir), SALES_FIELDS).where(
         F.col("created_at").isNotNull() & (F.col("state") != "canceled")
     )
     return lines.groupBy("market", "sku", month_start("created_at").alias("month")).agg(

@@ -26,6 +26,9 @@ from basketry.functions.columns import (
 )
 from basketry.operators.current import CURRENT_ORDERS_CTE, current_orders, current_orders_table
 from basketry.operators.dimensions import checked_broadcast
+from basketry.operators.safe_write import read_dataset
+from basketry.plans.order_store import in_two_loads, upsert_current_orders
+from basketry.session import dataset_home
 from basketry.sources.tables import read_table
 
 #: Last day covered by the revenue calendars unless the caller passes another.
@@ -54,8 +57,11 @@ def _dated(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 
 def current_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-orders table: one row per order holding its latest version."""
-    return current_orders_table(read_table(spark, data_dir, "order_lines"))
+    """The stored current-orders table after merging the order lines in two loads."""
+    location = dataset_home(spark, data_dir, "current_orders")
+    for load in in_two_loads(read_table(spark, data_dir, "order_lines")):
+        upsert_current_orders(load, location)
+    return current_orders_table(read_dataset(spark, location))
 
 
 def guest_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.operators.dimensions import checked_broadcast
-from basketry.operators.safe_write import replace_dataset
+from basketry.operators.safe_write import read_dataset, replace_partitions
 from basketry.plans.ingest import ingest_exports
 from basketry.sources.paths import qualified
 
@@ -42,11 +42,11 @@ def with_market(files: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 def ingest_batch(files: DataFrame, batch_id: int, markets: DataFrame, specs: DataFrame, sink: str) -> None:
-    """Ingest one batch of files into ``sink/batch=<id>`` (a replayed batch replaces itself)."""
+    """Ingest one batch of files; a replayed batch replaces itself."""
     if files.isEmpty():
         return
     rows = ingest_exports(with_market(files, markets), specs)
-    replace_dataset(rows, f"{sink.rstrip('/')}/batch={batch_id}")
+    replace_partitions(rows.withColumn("batch", F.lit(batch_id)), sink, "batch", [batch_id])
 
 
 def export_ingest_stream(
@@ -61,5 +61,5 @@ def export_ingest_stream(
 
 
 def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
-    """The ingested table: every batch, every column seen (schemas merged by name)."""
-    return spark.read.option("mergeSchema", True).parquet(sink).drop("batch")
+    """The ingested table: every batch, every column seen."""
+    return read_dataset(spark, sink).drop("batch")

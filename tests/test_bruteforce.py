@@ -222,11 +222,12 @@ def test_approx_quantiles_within_rank_error(spark):
 
 
 def test_quarantined_records_stay_out_of_typed_orders(spark):
+    from basketry.operators.safe_write import read_dataset
     from basketry.session import dataset_home
 
     data_dir = _data("odd")
     problems = ingest.export_record_quarantine(spark, data_dir).count()
     n_records = sum(1 for _ in _records("odd"))
-    typed = spark.read.parquet(dataset_home(spark, data_dir, "export_orders_typed"))
+    typed = read_dataset(spark, dataset_home(spark, data_dir, "export_orders_typed"))
     assert problems > 0
     assert typed.count() == n_records - problems

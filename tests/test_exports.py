@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import normalize_items, normalize_payment, swap_quotes
 from basketry.functions.literals import literal_as_json
+from basketry.operators.safe_write import read_dataset
 from basketry.plans.ingest import ingest_exports, ingest_new_exports, record_problems
 from basketry.sources.exports import export_records, header_names, split_records
 
@@ -149,13 +150,40 @@ def test_incremental_ingest_is_idempotent(spark, tmp_path):
     # a made-up ingest log that already holds a.csv
     log = spark.createDataFrame([("wasbs://raw-exports@shopstore01.blob.core.example/raw/it/orders/a.csv",)], "filenm string")
     table, own_log = str(tmp_path / "table"), str(tmp_path / "log")
-    first = ingest_new_exports(files, specs, log, table, own_log, "run-1")
-    assert [r["id"] for r in first.collect()] == ["3"]
-    full_log = log.unionByName(spark.read.parquet(own_log).select("filenm"))
-    again = ingest_new_exports(files, specs, full_log, table, own_log, "run-2")
-    assert again is None
-    assert spark.read.parquet(table).count() == 1
-    assert spark.read.parquet(own_log).where(F.col("filenm").endswith("b%20c.csv") | F.col("filenm").endswith("b c.csv")).count() == 1
+    assert ingest_new_exports(files, specs, log, table, own_log, "run-1") == 1
+    assert [r["id"] for r in read_dataset(spark, table).collect()] == ["3"]
+    assert ingest_new_exports(files, specs, log, table, own_log, "run-2") == 0
+    assert read_dataset(spark, table).count() == 1
+    assert [r["filenm"].endswith("b c.csv") for r in read_dataset(spark, own_log).collect()] == [True]
+
+
+def test_incremental_ingest_after_a_stop_and_another_file(spark, tmp_path, monkeypatch):
+    from basketry.plans import ingest
+
+    # made-up export files; the second arrives after the stop
+    a = ("raw/it/orders/100%25.csv", "IT", f"id~{PAYLOAD}\n1~a~b~c~d\n2~a~b~c~d\n")
+    b = ("raw/it/orders/b.csv", "IT", f"id~extra~{PAYLOAD}\n3~x~a~b~c~d\n")
+    specs, log = _specs(spark, ["id"]), spark.createDataFrame([], "filenm string")
+    table, own_log = str(tmp_path / "table"), str(tmp_path / "log")
+    write = ingest.replace_partitions
+
+    def stop_before_the_log(df, location, *rest):
+        if location == own_log:
+            raise KeyboardInterrupt
+        write(df, location, *rest)
+
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(ingest, "replace_partitions", stop_before_the_log)
+        ingest_new_exports(_files(spark, [a]), specs, log, table, own_log, "run-1")
+    assert ingest_new_exports(_files(spark, [a, b]), specs, log, table, own_log, "run-2") == 2
+    assert ingest_new_exports(_files(spark, [a, b]), specs, log, table, own_log, "run-3") == 0
+    assert sorted(r["id"] for r in read_dataset(spark, table).collect()) == ["1", "2", "3"]
+
+
+def test_quoted_header_names_are_columns(spark):
+    files = _files(spark, [("f", "IT", f'"id"~"a~b"~{PAYLOAD}\n1~x~a~b~c~d\n')])
+    row = ingest_exports(files, _specs(spark, [])).first()
+    assert (row["id"], row["a~b"]) == ("1", "x")
 
 
 def test_read_export_files_and_listing(spark, tmp_path):

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators.safe_write import replace_dataset, replace_partition
+from basketry.operators.safe_write import dataset_paths, read_dataset, replace_dataset, replace_partitions
 from basketry.plans.jobs import run_sql_job
 
 
@@ -26,14 +26,14 @@ def test_failed_job_keeps_old_output(spark, tmp_path):
     )
     with pytest.raises(Exception):
         replace_dataset(bad, dest)
-    assert sorted(r[0] for r in spark.read.parquet(dest).collect()) == [0, 1, 2, 3, 4]
+    assert sorted(r[0] for r in read_dataset(spark, dest).collect()) == [0, 1, 2, 3, 4]
 
 
 def test_job_can_replace_its_own_source(spark, tmp_path):
     dest = str(tmp_path / "t")
     replace_dataset(spark.range(4), dest)
-    run_sql_job(spark, "select id * 10 as id from {}", dest, spark.read.parquet(dest))
-    assert sorted(r[0] for r in spark.read.parquet(dest).collect()) == [0, 10, 20, 30]
+    run_sql_job(spark, "select id * 10 as id from {}", dest, read_dataset(spark, dest))
+    assert sorted(r[0] for r in read_dataset(spark, dest).collect()) == [0, 10, 20, 30]
 
 
 def test_invalid_sql_fails_before_destination_changes(spark, tmp_path):
@@ -49,22 +49,65 @@ def test_braces_and_parallel_sources_stay_apart(spark, tmp_path):
     a, b = str(tmp_path / "a"), str(tmp_path / "b")
     run_sql_job(spark, "select id, '{{x}}' as lit from {}", a, spark.range(2))
     run_sql_job(spark, "select id from {}", b, spark.range(5, 7))
-    assert [tuple(r) for r in spark.read.parquet(a).orderBy("id").collect()] == [(0, "{x}"), (1, "{x}")]
-    assert sorted(r[0] for r in spark.read.parquet(b).collect()) == [5, 6]
+    assert [tuple(r) for r in read_dataset(spark, a).orderBy("id").collect()] == [(0, "{x}"), (1, "{x}")]
+    assert sorted(r[0] for r in read_dataset(spark, b).collect()) == [5, 6]
 
 
 def test_replace_partition_leaves_other_partitions_untouched(spark, tmp_path):
     dest = str(tmp_path / "p")
     df = spark.createDataFrame([("IT", 1), ("SK", 2), ("CZ", 3)], "country string, v int")
-    replace_dataset(df, dest, partition_by=["country"])
-    before = {k: v for k, v in _files(dest).items() if not k.startswith("country=SK")}
-    replace_partition(spark.createDataFrame([(20,), (21,)], "v int"), dest, "country", "SK")
-    after = {k: v for k, v in _files(dest).items() if not k.startswith("country=SK")}
-    assert before == after
-    got = sorted(tuple(r) for r in spark.read.parquet(dest).select("country", "v").collect())
+    replace_dataset(df, dest, "country")
+    before, others = _files(dest), dataset_paths(spark, dest, ["IT", "CZ"])
+    replace_partitions(spark.createDataFrame([("SK", 20), ("SK", 21)], "country string, v int"), dest, "country")
+    assert before.items() <= _files(dest).items() and dataset_paths(spark, dest, ["IT", "CZ"]) == others
+    got = sorted(tuple(r) for r in read_dataset(spark, dest).select("country", "v").collect())
     assert got == [("CZ", 3), ("IT", 1), ("SK", 20), ("SK", 21)]
 
 
+def test_a_stop_at_any_step_leaves_a_whole_table(spark, tmp_path, monkeypatch):
+    from basketry.operators import safe_write
+
+    dest = str(tmp_path / "t")
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.select("k", "v").collect())
+
+    old = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "k int, v int")
+    new = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
+    replace_dataset(old, dest, "k")
+    earlier = read_dataset(spark, dest)
+    for step in ("_write", "_switch"):
+        with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+            stopped.setattr(safe_write, step, lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+            replace_partitions(new, dest, "k", [3])
+        assert rows(read_dataset(spark, dest)) == rows(old)
+    # a version file whose writer stopped part-way is passed over
+    (tmp_path / "t" / "_versions" / "000000000007").write_text('{"schema": ')
+    assert rows(read_dataset(spark, dest)) == rows(old)
+    replace_partitions(new, dest, "k", [3])
+    assert rows(read_dataset(spark, dest)) == [(1, 10), (2, 20)]
+    assert rows(earlier) == rows(old)
+
+
+def test_two_writers_do_not_overwrite_each_other(spark, tmp_path, monkeypatch):
+    from basketry.operators import safe_write
+
+    dest, write = str(tmp_path / "t"), safe_write._write
+    replace_dataset(spark.range(3), dest)
+
+    def slow_write(df, location, partition_by):
+        with monkeypatch.context() as other:
+            other.setattr(safe_write, "_write", write)
+            replace_dataset(spark.range(5), dest)
+        return write(df, location, partition_by)
+
+    with monkeypatch.context() as slow:
+        slow.setattr(safe_write, "_write", slow_write)
+        with pytest.raises(RuntimeError, match="changed by another job"):
+            replace_dataset(spark.range(9), dest)
+    assert read_dataset(spark, dest).count() == 5
+
+
 def test_freshness_limits(spark, tmp_path):
     import datetime as dt
 

@@ -94,7 +94,7 @@ def test_master_does_not_depend_on_input_order(spark, sf0001):
 def test_incremental_refresh_touches_only_buckets_with_new_rows(spark, sf0001, tmp_path):
     import os
 
-    from basketry.operators.safe_write import replace_dataset
+    from basketry.operators.safe_write import dataset_paths, read_dataset, replace_dataset
     from basketry.plans.order_master import customer_bucket, refresh_stored_master
 
     lines = spark.read.parquet(f"{sf0001}/order_lines.parquet")
@@ -102,7 +102,7 @@ def test_incremental_refresh_touches_only_buckets_with_new_rows(spark, sf0001, t
     emails = [r[0] for r in lines.where(F.col("customer_email").isNotNull()).select("customer_email").distinct().limit(2).collect()]
     load = lines.where(F.col("customer_email").isin(emails))
     location = str(tmp_path / "master")
-    replace_dataset(build_order_master(lines).withColumn("bucket", customer_bucket("country")), location, partition_by=["bucket"])
+    replace_dataset(build_order_master(lines).withColumn("bucket", customer_bucket("country")), location, "bucket")
 
     def snapshot():
         out = {}
@@ -112,16 +112,13 @@ def test_incremental_refresh_touches_only_buckets_with_new_rows(spark, sf0001, t
                     out[os.path.relpath(os.path.join(root, n), location)] = fh.read()
         return out
 
-    touched = {f"bucket={r[0]}" for r in load.select(customer_bucket("market")).distinct().collect()}
-    before = snapshot()
+    touched = {r[0] for r in load.select(customer_bucket("market")).distinct().collect()}
+    others = set(range(64)) - touched
+    before, paths = snapshot(), dataset_paths(spark, location, others)
     all_lines = lines.unionByName(load)
     refresh_stored_master(spark, location, all_lines, load)
-    after = snapshot()
-    def untouched(files):
-        return {k: v for k, v in files.items() if k.split("/")[0] not in touched}
-
-    assert untouched(before) and untouched(before) == untouched(after)
-    got = spark.read.parquet(location).drop("bucket")
+    assert paths and dataset_paths(spark, location, others) == paths and before.items() <= snapshot().items()
+    got = read_dataset(spark, location).drop("bucket")
     want = build_order_master(all_lines)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
