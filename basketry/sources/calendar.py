@@ -2,8 +2,9 @@
 
 A daily spine is generated with ``sequence`` and filtered by the frequency's anchor, so the
 start date appears only if it falls on the anchor (as in calendar generators that anchor
-weekly dates on Sundays and monthly dates on month starts or ends).  Dates are numbered from
-0 for the newest, per market and frequency.
+weekly dates on Sundays and monthly dates on month starts or ends).  Hours are plain clock times:
+every full day has 24.  Times are numbered from 0 for the newest (or the oldest), per market and
+frequency.
 """
 
 from __future__ import annotations
@@ -39,27 +40,41 @@ def _anchor(freq: str, d: Column) -> Column:
     return rules[freq]
 
 
-def calendar(starts: DataFrame, freqs, as_of: dt.date | None = DEFAULT_AS_OF, key: str = "market") -> DataFrame:
+def calendar(
+    starts: DataFrame,
+    freqs,
+    as_of: dt.date | dt.datetime | None = DEFAULT_AS_OF,
+    key: str = "market",
+    newest_first: bool = True,
+) -> DataFrame:
     """``starts(key, calendar_start)`` -> ``(key, freq, created_dt, position)``.
 
-    ``as_of`` is the last day; None means today (``run_date``).
+    ``as_of`` is the last day or, for hours (``h``), the last moment; None means today
+    (``run_date``).  Position 0 is the newest time, or the oldest without ``newest_first``.
     """
-    end = run_date() if as_of is None else F.lit(as_of)
-    days = starts.where(F.col("calendar_start") <= end).select(
-        key, F.explode(F.sequence(F.col("calendar_start"), end)).alias("d")
-    )
+    last = (run_date() if as_of is None else F.lit(as_of)).cast("timestamp_ntz")
+    starts = starts.where(F.col("calendar_start") <= last)
+
+    def spine(step: str, end: Column) -> DataFrame:
+        first = F.col("calendar_start").cast("timestamp_ntz")
+        return starts.select(key, F.explode(F.sequence(first, end, F.expr(step))).alias("d"))
+
+    days = spine("interval 1 day", last)
     parts = [
-        days.where(_anchor(f, F.col("d"))).select(key, F.lit(f).alias("freq"), "d") for f in freqs
+        (spine("interval 1 hour", last) if f == "h" else days.where(_anchor(f, F.to_date("d")))).select(
+            key, F.lit(f).alias("freq"), "d"
+        )
+        for f in freqs
     ]
     cal = parts[0]
     for p in parts[1:]:
         cal = cal.unionByName(p)
-    # A market's calendar has one row per day at most, so the window's partitions stay small.
-    w = Window.partitionBy(key, "freq").orderBy(F.col("d").desc())
+    # A market's calendar has one row per hour at most, so the window's partitions stay small.
+    w = Window.partitionBy(key, "freq").orderBy(F.col("d").desc() if newest_first else F.col("d"))
     return cal.select(
         key,
         "freq",
-        F.col("d").cast("timestamp_ntz").alias("created_dt"),
+        F.col("d").alias("created_dt"),
         (F.row_number().over(w) - 1).cast("int").alias("position"),
     )
 
@@ -70,6 +85,27 @@ def country_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar(markets, ("D", "B", "W", "MS", "ME", "QS"))
 
 
+#: Reference moment of the hourly calendars.
+HOURLY_AS_OF = dt.datetime(2023, 12, 31, 12, 34, 56)
+
+
+def country_calendar_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendars of every market by the hour and at quarter and year ends, oldest first."""
+    markets = read_table(spark, data_dir, "markets").select("market", "calendar_start")
+    return calendar(markets, ("h", "QE", "YS", "YE"), HOURLY_AS_OF, newest_first=False)
+
+
+COUNTRY_CALENDAR_HOURLY_SQL = """
+WITH h AS (SELECT market, unnest(generate_series(CAST(calendar_start AS TIMESTAMP), TIMESTAMP '2023-12-31 12:34:56', INTERVAL 1 HOUR)) AS t FROM markets),
+f AS (
+  SELECT market, 'h' AS freq, t FROM h
+  UNION ALL SELECT market, 'QE', t FROM h WHERE hour(t) = 0 AND CAST(t AS DATE) = last_day(t) AND month(t) % 3 = 0
+  UNION ALL SELECT market, 'YS', t FROM h WHERE hour(t) = 0 AND month(t) = 1 AND day(t) = 1
+  UNION ALL SELECT market, 'YE', t FROM h WHERE hour(t) = 0 AND month(t) = 12 AND day(t) = 31)
+SELECT market, freq, t AS created_dt,
+       CAST(row_number() OVER (PARTITION BY market, freq ORDER BY t) - 1 AS INTEGER) AS position
+FROM f"""
+
 COUNTRY_CALENDAR_SQL = """
 WITH d AS (SELECT market, CAST(unnest(generate_series(calendar_start, DATE '2023-12-31', INTERVAL 1 DAY)) AS DATE) AS d FROM markets),
 f AS (

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketry.plans.order_master import build_order_master
@@ -123,6 +124,26 @@ def test_incremental_refresh_touches_only_buckets_with_new_rows(spark, sf0001, t
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_master_of_country_datasets(spark, sf0001, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from basketry.operators.safe_write import read_dataset
+    from basketry.plans.order_master import order_master_of_datasets
+
+    lines = spark.read.parquet(f"{sf0001}/order_lines.parquet")
+    datasets = {}
+    for i, code in enumerate(("SK", "IT", "PL", "RO", "CZ")):
+        datasets[code] = str(tmp_path / code)
+        own = lines.where(F.col("market") == code).drop("market")
+        own.select(*own.columns[i:], *own.columns[:i]).write.parquet(datasets[code])
+    location = str(tmp_path / "master")
+    got, want = order_master_of_datasets(spark, datasets, location), build_order_master(lines)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    with pytest.raises(AnalysisException):
+        order_master_of_datasets(spark, datasets | {"CZ": str(tmp_path / "missing")}, location)
+    assert read_dataset(spark, location).count() == want.count()
+
+
 def test_top_k_reports_limit_rows_before_the_shuffle(spark, sf0001):
     from basketry.plans.customers import top_customers_per_market
     from basketry.plans.order_reports import top_coupons_per_market
