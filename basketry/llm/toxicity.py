@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from basketry.llm.word_hashes import stem_hashes
 from basketry.sources.tables import read_table
 
-#: Distinct texts per label to fit on, and characters used of each.
+#: Texts per label to fit on, and characters used of each.
 FIT_TEXTS = 3_000
 FIT_CHARS = 20_000
 #: A word counts with its first 3, 4, 5, 6 and 8 bytes and as a whole (up to 32 bytes).
@@ -155,16 +155,21 @@ def fit(texts: list[str], toxic: list[bool], toxic_share: float) -> ToxicityMode
     return ToxicityModel(stems[used], weights[used], float(bias))
 
 
-def learned(labelled: DataFrame) -> ToxicityModel:
-    """Fit on ``labelled(text, toxic)``: up to 3,000 distinct texts of each label, chosen by hash."""
-    usable = labelled.where("text is not null and toxic in (0, 1)")
-    shares = usable.agg(F.count("*").alias("n"), F.avg("toxic").alias("toxic")).first()
-    texts = usable.groupBy("toxic", F.xxhash64("text").alias("order")).agg(F.first("text").alias("text"))
-    rows = []
-    for label in (0, 1):
-        chosen = texts.where(F.col("toxic") == label).select("order", F.substring("text", 1, FIT_CHARS).alias("text"))
-        rows += [(row["text"], bool(label)) for row in chosen.orderBy("order").limit(FIT_TEXTS).collect()]
-    return fit([text for text, _ in rows], [label for _, label in rows], float(shares["toxic"] or 0.0))
+def learned(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``.
+
+    Up to 3,000 documents of each label take part, chosen by a hash of their id.  Labels other than
+    0 and 1 and null texts are left out, and repeated texts count once.
+    """
+    labels = labels.select("doc_id", "toxic").where("toxic in (0, 1)")
+    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
+    clean, toxic = (labels.where(F.col("toxic") == label).orderBy(*by_hash).limit(FIT_TEXTS) for label in (0, 1))
+    # the sample is bounded, so documents are read once and not shuffled
+    sample = docs.select("doc_id", "text").join(F.broadcast(clean.unionByName(toxic)), "doc_id").where("text is not null")
+    rows = sample.select(F.substring("text", 1, FIT_CHARS).alias("text"), F.col("toxic") == 1).collect()
+    texts = dict(sorted(tuple(row) for row in rows))
+    share = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    return fit(list(texts), list(texts.values()), float(share))
 
 
 def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -190,7 +195,7 @@ def learned_from_tables(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Fit on the labelled documents that are not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out())
-    return learned(docs.join(labels, "doc_id"))
+    return learned(docs, labels)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
