@@ -152,7 +152,9 @@ def _links_to_rest(members: DataFrame, sets: DataFrame, bands: DataFrame) -> Dat
             .where(100 * F.col("most") >= MIN_SIMILARITY * F.col("n"))
             .checkpoint()
         )
-    full = divided.join(sets, "node").join(bands, "node").checkpoint()
+        still = divided.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+        divided = divided.join(still, "band", "left_semi").checkpoint()
+    full = divided.join(sets, "node").join(bands, "node")
     compared = (
         (F.col("band") == F.col("other_band"))
         & (F.col("component") != F.col("other_component"))
