@@ -2,9 +2,9 @@
 
 Every text is measured with built-in functions.  The measures of each language and source go into
 quantile sketches; sketches merge, so a group too small for limits of its own uses those of its
-language, merged from the same sketches.  A document is rejected if a measure lies far above what
-is usual for its group.  Measuring is one pass over the texts; sketches and the filtering join
-read the stored measures only.
+language, merged from the same sketches.  A document is rejected if a measure lies far outside what
+is usual for its group, further than chance takes a text of its length.  Measuring is one pass over
+the texts; sketches and the filtering join read the stored measures only.
 """
 
 from __future__ import annotations
@@ -18,15 +18,26 @@ from basketry.sources.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
+MARKS = r"[\p{P}\p{S}]"
 #: Words per window when looking for repeated passages.
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-#: Shares of a text that only poor documents have much of, each with the excess over the usual
-#: share that is tolerated where a group's documents are all alike.
-SHARES = {"symbol_share": 0.10, "dup_line_share": 0.35, "repeat_share": 0.15}
-#: A share is too high this many quartile distances above the third quartile.
+#: Words in both copies of a passage that a text repeats once.
+PASSAGE_WORDS = 50
+
+#: Each measure with what it is a share of, and the quantiles between which it is usual.  Marks and
+#: word lengths vary in any text.  Most texts repeat nothing, so only upper quantiles tell how much
+#: repetition a group has.
+MEASURES = {
+    "mark_share": ("word_chars", 0.25, 0.75),
+    "word_length": ("n_words", 0.25, 0.75),
+    "dup_line_share": ("n_lines", 0.95, 0.95),
+    "repeat_share": (f"n_words / {PASSAGE_WORDS}", 0.95, 0.95),
+}
+#: A measure is too high this many distances above its usual range.  A distance is the width of the
+#: range, or the standard deviation of a count in a text of that length if this is more.
 FENCE = 3.0
 #: Documents a group needs for limits of its own.
 MIN_GROUP = 200
@@ -93,6 +104,7 @@ def measured(docs: DataFrame) -> DataFrame:
         counts.alias("counts"),
         line_counts.alias("lines"),
         (F.size(F.split(text, SYMBOLS)) - 1).cast("long").alias("n_symbols"),
+        F.regexp_count(text, F.lit(MARKS)).alias("n_marks"),
     ).select(
         "doc_id",
         "lang",
@@ -100,41 +112,56 @@ def measured(docs: DataFrame) -> DataFrame:
         *(F.col(f"counts.{c}").cast("long").alias(c) for c in ("n_words", "word_chars", "n_repeat_words")),
         "n_symbols",
         (F.col("lines.all") - F.col("lines.distinct")).cast("long").alias("n_dup_lines"),
-        (F.col("n_symbols") / F.greatest(F.col("counts.word_chars"), F.lit(1))).alias("symbol_share"),
+        F.col("lines.all").cast("long").alias("n_lines"),
+        (F.col("n_marks") / F.greatest(F.col("counts.word_chars"), F.lit(1))).alias("mark_share"),
+        (F.col("counts.word_chars") / F.greatest(F.col("counts.n_words"), F.lit(1))).alias("word_length"),
         ((F.col("lines.all") - F.col("lines.distinct")) / F.greatest(F.col("lines.all"), F.lit(1))).alias("dup_line_share"),
         (F.col("counts.n_repeat_words") / F.greatest(F.col("counts.n_words"), F.lit(1))).alias("repeat_share"),
     )
 
 
-def _limits(sketches: DataFrame, suffix: str) -> list[Column]:
-    limits = []
-    for share, tolerated in SHARES.items():
-        low, high = (F.kll_sketch_get_quantile_double(share, F.lit(q)) for q in (0.25, 0.75))
-        limits.append((high + FENCE * (high - low) + tolerated).alias(f"{share}_{suffix}"))
-    return limits
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def group_limits(measures: DataFrame) -> DataFrame:
-    """The highest usual shares for every ``lang`` and ``source``, nulls being a group too."""
-    groups = measures.groupBy("lang", "source").agg(
-        F.count("*").alias("size"), *(F.kll_sketch_agg_double(share).alias(share) for share in SHARES)
+def _usual_range(name: str) -> Column:
+    """The usual range of a measure, from its sketch."""
+    _, low, high = MEASURES[name]
+    return F.struct(*(F.kll_sketch_get_quantile_double(name, F.lit(q)).alias(k) for k, q in (("low", low), ("high", high))))
+
+
+def usual_ranges(measures: DataFrame) -> DataFrame:
+    """The usual range of each measure for every ``lang`` and ``source``, nulls being a group too.
+
+    Texts that fail whatever their group don't count.
+    """
+    groups = measures.where(~_base_failed()).groupBy("lang", "source").agg(
+        F.count("*").alias("size"), *(F.kll_sketch_agg_double(name).alias(name) for name in MEASURES)
     )
     groups = StagedTable(groups, fresh_dir(measures.sparkSession, "quality")).df
     languages = groups.groupBy(F.col("lang").alias("of_lang")).agg(
-        *(F.kll_merge_agg_double(share).alias(share) for share in SHARES)
+        *(F.kll_merge_agg_double(name).alias(name) for name in MEASURES)
     )
-    languages = languages.select("of_lang", *_limits(languages, "lang"))
-    own = groups.select("lang", "source", "size", *_limits(groups, "own"))
+    languages = languages.select("of_lang", *(_usual_range(name).alias(f"{name}_lang") for name in MEASURES))
+    own = groups.select("lang", "source", "size", *(_usual_range(name).alias(f"{name}_own") for name in MEASURES))
     return own.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
         F.col("lang").alias("of_lang"),
         F.col("source").alias("of_source"),
         *(
-            F.when(F.col("size") >= MIN_GROUP, F.col(f"{share}_own")).otherwise(F.col(f"{share}_lang")).alias(f"max_{share}")
-            for share in SHARES
+            F.when(F.col("size") >= MIN_GROUP, F.col(f"{name}_own")).otherwise(F.col(f"{name}_lang")).alias(f"usual_{name}")
+            for name in MEASURES
         ),
     )
 
 
+def _is_usual(name: str) -> Column:
+    """Whether a document's measure is near enough to the usual range; words can be too short as well."""
+    size, low, high = F.expr(MEASURES[name][0]), F.col(f"usual_{name}.low"), F.col(f"usual_{name}.high")
+    distance = FENCE * F.greatest(high - low, F.try_divide(F.sqrt(high * size + 1), size))
+    near = F.col(name) <= high + distance
+    return near & (F.col(name) >= low - distance) if name == "word_length" else near
+
+
 def judged(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text, lang, source)`` -> counts, ``base_failed`` and ``kept`` per document.
 
@@ -143,23 +170,20 @@ def judged(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     measures = StagedTable(measured(docs), fresh_dir(spark, "quality")).df
-    limits = StagedTable(group_limits(measures), fresh_dir(spark, "quality")).df
-    base_failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    )
+    ranges = StagedTable(usual_ranges(measures), fresh_dir(spark, "quality")).df
     usual = F.lit(True)
-    for share in SHARES:
-        usual = usual & (F.col(share) <= F.col(f"max_{share}"))
+    for name in MEASURES:
+        usual = usual & _is_usual(name)
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
-    return measures.join(limits, same, "left").select(
+    return measures.join(ranges, same, "left").select(
         "doc_id",
         "n_words",
         "word_chars",
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        base_failed.alias("base_failed"),
-        (~base_failed & usual).alias("kept"),
+        _base_failed().alias("base_failed"),
+        F.when(_base_failed(), False).otherwise(usual).alias("kept"),
     )
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.llm import language_id, quality_rules, toxicity
 
@@ -48,6 +49,26 @@ def test_limits_follow_the_group(spark):
     assert [r["doc_id"] for r in judged.where("not kept").collect()] == [2000]
 
 
+def test_repetition_is_judged_by_what_is_usual(spark):
+    """A short line (made up for the test) between others is usual in lists and stands out in articles."""
+
+    def text(i, repeated):
+        lines = [f"line{i}x{k} of text" for k in range(20)]
+        return "\n".join(line + "\nread more" * (k <= repeated) for k, line in enumerate(lines))
+
+    rows = [(i, text(i, 10), "en", "lists") for i in range(300)] + [(2000, text(0, 10), "en", "articles")]
+    rows += [(1000 + i, text(i, int(i % 20 == 0)), "en", "articles") for i in range(300)]
+    judged = quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [tuple(r) for r in judged.where("not kept").select("doc_id", "base_failed").collect()] == [(2000, False)]
+
+
+def test_quality_labels_agree(spark, labelled):
+    path, _, labels = labelled
+    found = quality_rules.judged_documents(spark, path).where("not base_failed").join(labels, "doc_id")
+    kept = {r["quality"]: r["share"] for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1] >= 0.995 and kept[0] <= 0.04
+
+
 def test_quality_plan_runs_without_python(spark, sf0001):
     plan = quality_rules.measured(spark.read.parquet(f"{sf0001}/documents.parquet"))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
