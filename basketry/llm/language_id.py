@@ -7,7 +7,9 @@ model folds the two into one score per n-gram and language, so a text of any len
 whole by summing table rows.
 
 Rejection is calibrated on labelled texts that training left out: a temperature makes the scores
-probabilities, and texts scoring below nearly all correctly labelled ones are rejected.
+probabilities, and texts scoring below nearly all correctly labelled ones are rejected.  A softmax
+can be sure of a text in a language it never saw, so texts whose n-grams are rarer in the predicted
+language than those of nearly all such labelled texts are rejected as well.
 """
 
 from __future__ import annotations
@@ -69,19 +71,29 @@ def _no_space(codes: np.ndarray, size: int) -> np.ndarray:
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
-    weights: np.ndarray  # a row per bucket, a column per language
+    weights: np.ndarray  # a row per bucket; a column per language, then each language's log frequencies
     bias: np.ndarray
-    temperature: float
-    threshold: float
+    temperature: float = 1.0
+    threshold: float = 0.0
+    least_familiar: float = -np.inf
 
-    def probabilities(self, text: bytes) -> np.ndarray:
-        """Probability per language over the whole text."""
-        total, n = np.zeros(len(self.languages)), 0
+    def averages(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Score and mean log frequency of the n-grams per language, over the whole text."""
+        total, n = np.zeros(self.weights.shape[1]), 0
         for start in range(0, len(text), BLOCK_BYTES):
             buckets = grams(text[start : start + BLOCK_BYTES])
             total += np.bincount(buckets, minlength=BUCKETS) @ self.weights if len(buckets) > BUCKETS else self.weights[buckets].sum(axis=0)
             n += len(buckets)
-        return _softmax((total / max(n, 1) + self.bias) / self.temperature)
+        scores, familiar = np.split(total / max(n, 1), 2)
+        return scores + self.bias, familiar
+
+    def judged(self, text: bytes) -> tuple[str, float, bool]:
+        """The most likely language, its probability, and whether the text is clearly in it."""
+        scores, familiar = self.averages(text)
+        chances = _softmax(scores / self.temperature)
+        best = int(chances.argmax())
+        clear = chances[best] >= self.threshold and familiar[best] >= self.least_familiar
+        return self.languages[best], float(chances[best]), bool(clear)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -114,21 +126,26 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
             output -= 0.005 * rate * np.outer(average, error)
             bias -= 0.0005 * rate * error
 
-    model = LanguageModel(languages, embeddings @ output, bias, 1.0, 0.0)
+    frequencies = np.full((BUCKETS, len(languages)), 0.5)
+    for i in training:
+        np.add.at(frequencies[:, answers[i]], samples[i], 1)
+    weights = np.hstack([embeddings @ output, np.log(frequencies / frequencies.sum(axis=0))])
+    model = LanguageModel(languages, weights, bias)
     if not len(calibration):
         return model
-    scores = np.log(np.stack([model.probabilities(texts[i].encode()[: 4 * FIT_CHARS]) for i in calibration]) + 1e-12)
+    scores, familiar = map(np.stack, zip(*(model.averages(texts[i].encode()) for i in calibration)))
     truth = answers[calibration]
 
     def loss(temperature: float) -> float:
         return -np.log(_softmax(scores / temperature)[np.arange(len(truth)), truth] + 1e-12).mean()
 
-    temperature = min(np.geomspace(0.2, 5, 30), key=loss)
+    temperature = float(min(np.geomspace(0.2, 5, 30), key=loss))
     chances = _softmax(scores / temperature)
-    right = chances.max(axis=1)[chances.argmax(axis=1) == truth]
-    # half of the lowest usual score, so that unusual but clear texts stay
-    threshold = float(np.quantile(right, REJECTED_SHARE)) / 2 if len(right) else 0.0
-    return LanguageModel(languages, model.weights, bias, float(temperature), threshold)
+    right = chances.argmax(axis=1) == truth
+    if not right.any():
+        return LanguageModel(languages, weights, bias, temperature)
+    limits = (float(np.quantile(x[right, truth[right]], REJECTED_SHARE)) for x in (chances, familiar))
+    return LanguageModel(languages, weights, bias, temperature, *limits)
 
 
 def learned(labelled: DataFrame) -> LanguageModel:
@@ -161,9 +178,7 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(texts: pa.Array) -> pa.Array:
         model, found = shared.value, []
         for text in texts:
-            chances = model.probabilities((text.as_py() or "").encode())
-            best = int(chances.argmax())
-            found.append((model.languages[best], float(chances[best]), bool(chances[best] >= model.threshold)))
+            found.append(model.judged((text.as_py() or "").encode()))
         return pa.StructArray.from_arrays(
             [pa.array([row[i] for row in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))],
             ["lang_pred", "score", "accepted"],

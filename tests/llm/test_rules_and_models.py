@@ -118,6 +118,16 @@ def test_languages_of_held_out_documents(spark, labelled):
     assert right >= 0.98 * n and accepted >= 0.99 * n
 
 
+@pytest.mark.parametrize("known", [("de", "en"), ("de", "en", "fr")])
+def test_texts_in_languages_not_learned_are_rejected(labelled, known):
+    _, docs, _ = labelled
+    model = language_id.learned(docs.where(F.col("lang").isin(*known) & ~language_id.held_out()))
+    found = language_id.identified(docs.where(language_id.held_out()), model)
+    is_known = F.col("lang").isin(*known).alias("known")
+    accepted = {r["known"]: r["share"] for r in found.groupBy(is_known).agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
+    assert accepted[True] >= 0.99 and accepted[False] <= 0.05
+
+
 def test_languages_of_odd_texts(spark):
     # made-up labelled texts
     model = language_id.fit(["the cat and the hat"] * 20 + ["der hund und das haus"] * 20, ["en"] * 20 + ["de"] * 20)
