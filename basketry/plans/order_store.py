@@ -72,6 +72,6 @@ def merge_status_versions(load: DataFrame, location: str, buckets: int = DEFAULT
 
 
 def in_two_loads(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
-    """Order lines loaded before the cut-off, and those loaded since."""
-    before = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
+    """Order lines loaded before the cut-off or at an unknown time, and those loaded since."""
+    before = F.coalesce(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(True))
     return lines.where(before), lines.where(~before)

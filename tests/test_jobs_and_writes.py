@@ -305,3 +305,12 @@ def test_status_shares_add_up_per_market(spark, sf0001):
 
     totals = order_status_mix(spark, sf0001).groupBy("market").agg(F.sum("share").alias("s")).collect()
     assert totals and all(abs(r["s"] - 1.0) < 1e-12 for r in totals)
+
+
+def test_every_order_line_is_in_one_of_two_loads(spark):
+    from basketry.plans.order_store import in_two_loads
+
+    rows = [(1, "2023-06-30 23:59:59"), (2, "2023-07-01 00:00:00"), (3, None)]
+    lines = spark.createDataFrame(rows, "item_id int, at string").selectExpr("item_id", "cast(at as timestamp_ntz) loaded_at")
+    first, second = ([r["item_id"] for r in load.orderBy("item_id").collect()] for load in in_two_loads(lines))
+    assert (first, second) == ([1, 3], [2])
