@@ -28,19 +28,23 @@ def perspectives(messages: DataFrame) -> DataFrame:
     ``perspective`` is the participant rendered as the assistant, ``rendered`` the message with its
     markers, and ``learn_from``/``learn_to`` the character range of ``rendered`` that counts for the
     loss (equal if none does).  Exactly repeated messages count once.  Speakers without a name are
-    users called "unknown"; null texts are empty.  Conversations of system messages only have no
-    perspective and give no rows.
+    users called "unknown"; null texts are empty.  A conversation in which nobody has a name is
+    rendered once, with a null ``perspective`` and nothing to learn, as its speakers can't be told
+    apart.  Conversations of system messages only give no rows.
     """
     turns = messages.select("conv_id", "turn", F.coalesce("role", F.lit(UNKNOWN)).alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
     turns = StagedTable(turns.distinct(), fresh_dir(messages.sparkSession, "chat")).df
-    participants = (
-        turns.where(~F.col("speaker").isin(SYSTEM, UNKNOWN))
-        .select("conv_id", F.col("speaker").alias("perspective"))
+    speakers = (
+        turns.where(F.col("speaker") != SYSTEM)
+        .select("conv_id", F.nullif("speaker", F.lit(UNKNOWN)).alias("perspective"))
         .distinct()
     )
-    participants = StagedTable(participants, fresh_dir(messages.sparkSession, "chat")).df
+    named = speakers.where("perspective is not null")
+    unnamed = speakers.groupBy("conv_id").agg(F.count("perspective").alias("named")).where("named = 0")
+    unnamed = unnamed.select("conv_id", F.lit(None).cast("string").alias("perspective"))
+    participants = StagedTable(named.unionByName(unnamed), fresh_dir(messages.sparkSession, "chat")).df
 
-    own = F.col("speaker") == F.col("perspective")
+    own = F.col("speaker").eqNullSafe(F.col("perspective"))
     header = F.when(own, "assistant").when(F.col("speaker") == SYSTEM, SYSTEM).otherwise(F.concat(F.lit("user name="), "speaker"))
     header = F.concat(F.lit(START), header, F.lit("\n"))
     return turns.join(participants, "conv_id").select(

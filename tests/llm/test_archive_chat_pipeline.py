@@ -67,6 +67,15 @@ def test_every_participant_becomes_the_assistant(spark):
     assert chat_perspectives.perspectives(df.limit(0)).count() == 0
 
 
+def test_conversations_without_names_are_kept(spark):
+    # made-up conversations
+    messages = [(1, 0, "system", "Be kind."), (1, 1, None, "Hi"), (1, 2, "unknown", "Hello"), (2, 0, "system", "Alone")]
+    df = spark.createDataFrame(messages, "conv_id long, turn int, role string, text string")
+    rows = chat_perspectives.perspectives(df).orderBy("position").collect()
+    assert [(r["conv_id"], r["perspective"], r["speaker"]) for r in rows] == [(1, None, "system"), (1, None, "unknown"), (1, None, "unknown")]
+    assert all(r["learn_from"] == r["learn_to"] for r in rows)
+
+
 def test_pipeline_stages_keep_the_columns_and_only_drop_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     known = docs
