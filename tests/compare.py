@@ -11,11 +11,13 @@ import duckdb
 TABLES = (
     "order_lines",
     "order_exports",
+    "audit_exports",
     "blob_listing",
     "stored_exports",
     "markets",
     "dataset_specs",
     "snapshot_dates",
+    "embeddings",
 )
 
 
