@@ -1,10 +1,17 @@
-"""Stored Parquet tables that switch from one complete version to the next.
+"""Replacing stored Parquet tables without ever losing the old one.
 
 Spark's plain ``mode("overwrite")`` deletes the destination before the new files exist, so a
 failed job loses the old data, and a job that reads its own destination destroys its input.
-Here every write goes to a new folder below the table's location.  Only when it is complete does
-one small file, ``_versions/<number>``, name the folders that make up the table from now on.
-Readers follow the newest of these files:
+
+A table without partitions is an ordinary Parquet folder that anything can read by its path.  The new
+data is written beside it and takes its place when it is complete, by renaming: the old folder gets
+a name starting with ``_`` and stays there until someone deletes it.  Renaming is quick on HDFS and
+disks.  On object stores it copies, and readers can meet a missing folder meanwhile.  A swap that
+was cut short is finished by the next job that reads or replaces the table through this module.
+
+A table replaced by partition keeps versions.  Every write goes to a new folder below the table's
+location, and only when it is complete does one small file, ``_versions/<number>``, name the folders
+that make up the table from now on.  ``read_dataset`` follows the newest of these files:
 
 * a stop at any point leaves the previous version in force, and a rerun starts from it;
 * a version may replace any number of partitions at once;
@@ -65,27 +72,74 @@ def _switch(spark: SparkSession, location: str, after: int, version: dict) -> No
 
 
 def _write(df: DataFrame, location: str, partition_by: str | None) -> dict[str, str]:
-    """Write ``df`` to a new folder; partition value (or '') -> folder below ``location``."""
-    name = f"data-{uuid.uuid4().hex}"
+    """Write ``df`` to ``location`` or, by partition, to new folders below it (value -> folder)."""
     if partition_by is None:
-        df.write.parquet(f"{location}/{name}")
-        return {"": name}
+        df.write.parquet(location)
+        return {"": location}
+    name = f"data-{uuid.uuid4().hex}"
     df.withColumn(_PART, F.col(partition_by).cast("string")).write.partitionBy(_PART).parquet(f"{location}/{name}")
     _, root, fs = _fs(df.sparkSession, f"{location}/{name}")
     folders = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
     return {f.removeprefix(f"{_PART}="): f"{name}/{f}" for f in folders if f.startswith(f"{_PART}=")}
 
 
+def _siblings(location: str, run: str) -> tuple[str, str]:
+    """Where one replacement of a folder puts its new data, and then the old."""
+    parent, _, name = location.rpartition("/")
+    return f"{parent}/_{name}.new-{run}", f"{parent}/_{name}.old-{run}"
+
+
+def finish_swap(spark: SparkSession, location: str) -> None:
+    """Put a complete new folder in place if its job was stopped after moving the old one away."""
+    location = location.rstrip("/")
+    jvm, path, fs = _fs(spark, location)
+    if fs.exists(path) or not fs.exists(path.getParent()):
+        return
+    names = {s.getPath().getName() for s in fs.listStatus(path.getParent())}
+    old = f"_{path.getName()}.old-"
+    for run in (n.removeprefix(old) for n in names if n.startswith(old)):
+        new = jvm.org.apache.hadoop.fs.Path(_siblings(location, run)[0])
+        if new.getName() in names:
+            fs.rename(new, path)
+            return
+
+
+def _part_files(spark: SparkSession, location: str) -> set[str]:
+    _, path, fs = _fs(spark, location)
+    return {s.getPath().getName() for s in fs.listStatus(path)} if fs.exists(path) else set()
+
+
+def _replace_folder(df: DataFrame, location: str) -> None:
+    spark = df.sparkSession
+    finish_swap(spark, location)
+    before = _part_files(spark, location)
+    new, old = _siblings(location, uuid.uuid4().hex)
+    _write(df, new, None)
+    if _part_files(spark, location) != before:
+        raise RuntimeError(f"{location} was changed by another job; run this one again")
+    jvm, path, fs = _fs(spark, location)
+    new, old = jvm.org.apache.hadoop.fs.Path(new), jvm.org.apache.hadoop.fs.Path(old)
+    if fs.exists(path) and not fs.rename(path, old):
+        raise RuntimeError(f"{location} can't be moved aside")
+    if not fs.rename(new, path):
+        fs.rename(old, path)
+        raise RuntimeError(f"the new data can't be moved to {location}")
+
+
 def dataset_exists(spark: SparkSession, location: str) -> bool:
-    return _newest(spark, location.rstrip("/"))[1] is not None
+    location = location.rstrip("/")
+    finish_swap(spark, location)
+    return _newest(spark, location)[1] is not None or any(n.endswith(".parquet") for n in _part_files(spark, location))
 
 
 def dataset_paths(spark: SparkSession, location: str, values: Iterable | None = None) -> list[str]:
     """Folders that make up the table, or only its partitions with these ``values``."""
     location = location.rstrip("/")
+    if not dataset_exists(spark, location):
+        raise FileNotFoundError(f"no table is stored at {location}")
     version = _newest(spark, location)[1]
     if version is None:
-        raise FileNotFoundError(f"no table is stored at {location}")
+        return [location]
     wanted = None if values is None else {str(v) for v in values}
     return [f"{location}/{folder}" for part, folder in version["folders"].items() if wanted is None or part in wanted]
 
@@ -97,13 +151,18 @@ def read_dataset(spark: SparkSession, location: str, values: Iterable | None = N
     """
     location = location.rstrip("/")
     paths = dataset_paths(spark, location, values)
-    schema = T.StructType.fromJson(_newest(spark, location)[1]["schema"])
+    version = _newest(spark, location)[1]
+    if version is None:
+        return spark.read.parquet(location)
+    schema = T.StructType.fromJson(version["schema"])
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def replace_dataset(df: DataFrame, location: str, partition_by: str | None = None) -> None:
     """Store ``df`` as the whole table, in place of what was there."""
     spark, location = df.sparkSession, location.rstrip("/")
+    if partition_by is None:
+        return _replace_folder(df, location)
     after, _ = _newest(spark, location)
     folders = _write(df, location, partition_by)
     _switch(spark, location, after, {"schema": df.schema.jsonValue(), "folders": folders})

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators.safe_write import read_dataset, replace_dataset
+from basketry.operators.safe_write import finish_swap, replace_dataset
 from basketry.session import dataset_home
 from basketry.sources.tables import parquet_scan, table_path
 
@@ -36,14 +36,15 @@ def run_sql_job(spark: SparkSession, sql: str, destination: str, source: DataFra
 
 def etl_job(spark: SparkSession, source_uri: str, destination: str, sql: str) -> DataFrame:
     """Extract a Parquet dataset, transform it with SQL, load the result over ``destination``."""
+    finish_swap(spark, source_uri)  # the source may be a destination whose last job was stopped
     run_sql_job(spark, sql, destination, parquet_scan(spark, source_uri))
-    return read_dataset(spark, destination)
+    return parquet_scan(spark, destination)
 
 
 def transform_load_job(spark: SparkSession, destination: str, sql: str) -> DataFrame:
     """Run self-contained SQL (reading datasets by path) and load the result over ``destination``."""
     run_sql_job(spark, sql, destination)
-    return read_dataset(spark, destination)
+    return parquet_scan(spark, destination)
 
 
 def etl_job_query(spark: SparkSession, data_dir: str) -> DataFrame:

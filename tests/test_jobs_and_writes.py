@@ -5,8 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators.safe_write import dataset_paths, read_dataset, replace_dataset, replace_partitions
-from basketry.plans.jobs import run_sql_job
+from basketry.operators.safe_write import _siblings, dataset_paths, read_dataset, replace_dataset, replace_partitions
+from basketry.plans.jobs import etl_job, run_sql_job, transform_load_job
 
 
 def _files(path):
@@ -36,6 +36,28 @@ def test_job_can_replace_its_own_source(spark, tmp_path):
     assert sorted(r[0] for r in read_dataset(spark, dest).collect()) == [0, 10, 20, 30]
 
 
+def test_a_table_is_read_by_its_path_after_replacing_itself(spark, tmp_path):
+    path = str(tmp_path / "orders")
+    spark.range(4).write.parquet(path)
+    for _ in range(2):
+        etl_job(spark, path, path, "select id * 10 as id from {}")
+    assert sorted(r[0] for r in spark.read.parquet(path).collect()) == [0, 100, 200, 300]
+    assert spark.sql(f"select sum(id) from parquet.`{path}`").first()[0] == 600
+    copied = transform_load_job(spark, str(tmp_path / "copy"), f"select max(id) as top from parquet.`{path}`")
+    assert copied.first()[0] == 300
+
+
+def test_a_stop_while_folders_are_swapped(spark, tmp_path):
+    path = tmp_path / "orders"
+    replace_dataset(spark.range(3), str(path))
+    new, old = (tmp_path / os.path.basename(p) for p in _siblings(str(path), "1"))
+    spark.range(5).write.parquet(str(new))
+    assert spark.read.parquet(str(path)).count() == 3  # written, but not swapped yet
+    path.rename(old)
+    assert etl_job(spark, str(path), str(path), "select id from {}").count() == 5
+    assert spark.read.parquet(str(old)).count() == 3
+
+
 def test_invalid_sql_fails_before_destination_changes(spark, tmp_path):
     dest = str(tmp_path / "t")
     replace_dataset(spark.range(3), dest)
