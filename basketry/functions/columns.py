@@ -98,9 +98,16 @@ def run_date() -> Column:
 MICRO = 1_000_000
 
 
+def _is_finite(c) -> Column:
+    return F.abs(_col(c)) < float("inf")  # NaN is greater than infinity
+
+
 def micro_units(c) -> Column:
-    """A decimal quantity (an amount, a number of days) as a whole number of micro-units."""
-    return F.round(_col(c) * float(MICRO)).cast("bigint")
+    """A decimal quantity (an amount, a number of days) as a whole number of micro-units.
+
+    NaN and infinity have none and give null.
+    """
+    return F.when(_is_finite(c), F.round(_col(c) * float(MICRO)).cast("bigint"))
 
 
 def exact_total(units) -> Column:
@@ -109,8 +116,12 @@ def exact_total(units) -> Column:
 
 
 def exact_sum(c) -> Column:
-    """Exact sum of a column to the micro-unit (nulls skipped; null when there are no values)."""
-    return exact_total(micro_units(c)) / float(MICRO)
+    """Exact sum of a column to the micro-unit (nulls skipped; null when there are no values).
+
+    NaN and infinite values decide the sum as they do in floating point.
+    """
+    decisive = F.sum(F.when(~_is_finite(c), _col(c)))
+    return F.coalesce(decisive, exact_total(micro_units(c)) / float(MICRO))
 
 
 def exact_avg(c) -> Column:

@@ -35,7 +35,8 @@ def literal_as_json(text: str | None) -> str | None:
     if text is None:
         return None
     try:
-        return json.dumps(_jsonable(ast.literal_eval(text)), ensure_ascii=False)
+        # in ASCII, as two escapes that make one character are not text of their own
+        return json.dumps(_jsonable(ast.literal_eval(text)))
     except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
         return None
 

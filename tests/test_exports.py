@@ -138,6 +138,16 @@ def test_literal_reader():
     assert literal_as_json("not a literal") is None
 
 
+def test_characters_written_as_two_escapes(spark):
+    from basketry.functions.literals import parse_literal
+
+    # made-up payloads: one character in two escapes, and the first half of one
+    texts = [r"{'city': 'Praha \ud83d\ude00'}", r"{'city': '\ud83d'}", "{'city': 'Łódź'}"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    cities = [r[0] for r in rows.select(F.try_variant_get(parse_literal(F.col("t")), "$.city", "string")).collect()]
+    assert (cities[0], cities[2]) == ("Praha 😀", "Łódź")
+
+
 def test_incremental_ingest_is_idempotent(spark, tmp_path):
     files = _files(
         spark,
@@ -202,6 +212,63 @@ def test_read_export_files_and_listing(spark, tmp_path):
     assert storage_listing(spark, str(tmp_path / "missing"), "x").count() == 0
 
 
+def test_ingest_folders(spark, tmp_path):
+    from basketry.plans.ingest import ingest_folders
+
+    # made-up export files, one of them outside the given folders
+    for name, header, value in (("it/a.csv", "id", "1"), ("it/2023/b c.csv", "coupon", "x"), ("other/c.csv", "id", "3")):
+        path = tmp_path / "root" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"{header}~{PAYLOAD}\n{value}~a~b~c~d\n", encoding="utf-8")
+    specs = _specs(spark, ["id", "entity_id", "increment_id", "created_at", "customer_email", "status", "coupon_code"])
+    folders = {"it": "IT", "it/2023": "IT", "missing": "SK"}
+    location = str(tmp_path / "table")
+    found = ingest_folders(spark, str(tmp_path / "root"), folders, specs, location)
+    assert sorted(r["filenm"] for r in found.collect()) == ["it/2023/b c.csv", "it/2023/b c.csv", "it/a.csv"]
+    stored = spark.read.parquet(location)
+    assert sorted((r["id"], r["coupon"]) for r in stored.collect()) == [("", "x"), ("", "x"), ("1", None)]
+    assert {t for _, t in stored.dtypes} == {"string"}
+    none = ingest_folders(spark, str(tmp_path / "root"), {"missing": "SK"}, specs, location)
+    assert none.count() == 0 and none.columns == found.columns
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_order_lines_of_exports(spark, dataset):
+    from basketry.plans import ingest
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+    exports = spark.read.parquet(f"{data_dir}/order_exports.parquet")
+    times = {r["file_path"]: (r["modified_at"], r["market"]) for r in exports.select("file_path", "modified_at", "market").collect()}
+    records = export_records(exports.select(F.col("file_path").alias("filenm"), "market", "content"))
+    numbers = {}
+    for r in ingest.clean_records(records).collect():
+        order = (r["market"], dict(zip(r["names"], r["values"]))["increment_id"])
+        numbers[order] = max(numbers.get(order, (times[r["filenm"]][0], "", 0)), (times[r["filenm"]][0], r["filenm"], r["record_no"]))
+    last = {(path, number): order for order, (_, path, number) in numbers.items()}
+    want = []
+    for r in ingest.parse_export_items(spark, data_dir).collect():
+        if order := last.get((r["filenm"], r["record_no"])):
+            total = None if r["qty"] is None or r["price"] is None else r["qty"] * r["price"]
+            want.append((*order, r["item_pos"], r["sku"], r["name"], r["qty"], total))
+    found = ingest.export_order_lines(spark, data_dir)
+    rows = found.select("market", "increment_id", "item_pos", "sku", "product_name", "qty_ordered", "row_total").collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted(want, key=repr)
+    payments = {(r["filenm"], r["record_no"]): r["method"] for r in ingest.parse_export_payments(spark, data_dir).collect()}
+    methods = {order: payments.get(record) for record, order in last.items()}
+    assert all(methods[r["market"], r["increment_id"]] == r["payment_method"] for r in found.collect())
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_stored_rows_are_counted_by_file(spark, dataset):
+    from collections import Counter
+
+    from basketry.plans import ingest
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+    want = Counter(r["filenm"] for r in ingest.raw_export_ingest(spark, data_dir).collect())
+    assert {r["filenm"]: r["n_rows"] for r in ingest.stored_file_row_counts(spark, data_dir).collect()} == want
+
+
 def test_force_columns_is_idempotent(spark):
     from basketry.plans.ingest import force_columns
 

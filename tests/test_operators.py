@@ -94,3 +94,24 @@ def test_count_worse_equals_rank(spark, worse_is_greater):
     order = F.col("v").desc() if worse_is_greater else F.col("v").asc()
     plain = df.withColumn("w", F.rank().over(Window.partitionBy("g").orderBy(order)) - 1)
     assert sorted(map(tuple, ours.select("g", "id", "w").collect())) == sorted(map(tuple, plain.select("g", "id", "w").collect()))
+
+
+def test_sums_with_values_that_are_no_numbers(spark):
+    from basketry.functions.columns import exact_avg, exact_sum
+
+    nan, inf = float("nan"), float("inf")
+    rows = [("a", 1.5), ("a", None), ("a", 2.5), ("b", nan), ("b", 1.0), ("c", inf), ("c", 1.0), ("d", inf), ("d", -inf), ("e", None)]
+    df = spark.createDataFrame(rows, "k string, x double").groupBy("k").agg(exact_sum("x").alias("total"), exact_avg("x").alias("mean"))
+    found = {r["k"]: (str(r["total"]), str(r["mean"])) for r in df.collect()}
+    assert found == {"a": ("4.0", "2.0"), "b": ("nan", "nan"), "c": ("inf", "inf"), "d": ("nan", "nan"), "e": ("None", "None")}
+
+
+def test_a_calendar_ends_today_by_default(spark):
+    import datetime as dt
+
+    from basketry.sources.calendar import calendar
+
+    markets = spark.createDataFrame([("IT", dt.date.today() - dt.timedelta(days=3))], "market string, calendar_start date")
+    before = dt.date.today()
+    days = [r["created_dt"].date() for r in calendar(markets, ["D"], as_of=None).orderBy("position").collect()]
+    assert days[0] in (before, dt.date.today()) and len(days) in (4, 5)
