@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from basketry.llm.word_hashes import mixed
 from basketry.sources.tables import read_table
 
-#: Texts per language to fit on, and characters used of each; predictions use whole texts.
+#: Texts per language to fit on; each counts as a whole.
 FIT_TEXTS = 1_500
-FIT_CHARS = 1_000
 #: Character n-gram sizes (in bytes) and hash buckets for their embeddings.
 GRAMS = (2, 3, 4)
 BUCKETS = 1 << 15
@@ -68,6 +67,15 @@ def _no_space(codes: np.ndarray, size: int) -> np.ndarray:
     return spaces[starts + size - 1] == spaces[starts + 1]
 
 
+def counted(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of a whole text's n-grams, and how often each occurs."""
+    total = np.zeros(BUCKETS, np.int32)
+    for start in range(0, len(text), BLOCK_BYTES):
+        total += np.bincount(grams(text[start : start + BLOCK_BYTES]), minlength=BUCKETS).astype(np.int32)
+    buckets = np.flatnonzero(total).astype(np.int32)
+    return buckets, total[buckets]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -77,19 +85,16 @@ class LanguageModel:
     threshold: float = 0.0
     least_familiar: float = -np.inf
 
-    def averages(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Score and mean log frequency of the n-grams per language, over the whole text."""
-        total, n = np.zeros(self.weights.shape[1]), 0
-        for start in range(0, len(text), BLOCK_BYTES):
-            buckets = grams(text[start : start + BLOCK_BYTES])
-            total += np.bincount(buckets, minlength=BUCKETS) @ self.weights if len(buckets) > BUCKETS else self.weights[buckets].sum(axis=0)
-            n += len(buckets)
-        scores, familiar = np.split(total / max(n, 1), 2)
+    def averages(self, buckets: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Score and mean log frequency of a text's n-grams per language."""
+        scores, familiar = np.split(counts @ self.weights[buckets] / max(counts.sum(), 1), 2)
         return scores + self.bias, familiar
 
     def judged(self, text: bytes) -> tuple[str, float, bool]:
         """The most likely language, its probability, and whether the text is clearly in it."""
-        scores, familiar = self.averages(text)
+        if not self.languages:
+            return UNDETERMINED, 0.0, False
+        scores, familiar = self.averages(*counted(text))
         chances = _softmax(scores / self.temperature)
         best = int(chances.argmax())
         clear = chances[best] >= self.threshold and familiar[best] >= self.least_familiar
@@ -103,13 +108,16 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     """Train on four fifths of the texts and calibrate on the rest; the result is repeatable."""
+    return _fit([counted(text.encode()) for text in texts], labels)
+
+
+def _fit(samples: list[tuple[np.ndarray, np.ndarray]], labels: list[str]) -> LanguageModel:
     languages = sorted(set(labels))
     if not languages:
-        raise ValueError("no labelled texts to learn languages from")
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
     random = np.random.default_rng(7)
     answers = np.searchsorted(languages, labels)
-    samples = [grams(text.encode()) for text in texts]
-    order = random.permutation([i for i, sample in enumerate(samples) if len(sample)])
+    order = random.permutation([i for i, (buckets, _) in enumerate(samples) if len(buckets)])
     calibration, training = order[: len(order) // 5], order[len(order) // 5 :]
 
     embeddings = random.normal(0, 0.1, (BUCKETS, DIMENSIONS))
@@ -117,7 +125,7 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     for epoch in range(EPOCHS):
         rate = LEARNING_RATE * (1 - epoch / EPOCHS)
         for i in random.permutation(training):
-            buckets, n = np.unique(samples[i], return_counts=True)
+            buckets, n = samples[i]
             share = n / n.sum()
             average = share @ embeddings[buckets]
             error = _softmax(average @ output + bias)
@@ -128,12 +136,12 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
 
     frequencies = np.full((BUCKETS, len(languages)), 0.5)
     for i in training:
-        np.add.at(frequencies[:, answers[i]], samples[i], 1)
+        frequencies[samples[i][0], answers[i]] += samples[i][1]
     weights = np.hstack([embeddings @ output, np.log(frequencies / frequencies.sum(axis=0))])
     model = LanguageModel(languages, weights, bias)
     if not len(calibration):
         return model
-    scores, familiar = map(np.stack, zip(*(model.averages(texts[i].encode()) for i in calibration)))
+    scores, familiar = map(np.stack, zip(*(model.averages(*samples[i]) for i in calibration)))
     truth = answers[calibration]
 
     def loss(temperature: float) -> float:
@@ -149,7 +157,11 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
 
 
 def learned(labelled: DataFrame) -> LanguageModel:
-    """Fit on ``labelled(doc_id, text, lang)``: about 1,500 texts a language, chosen by a hash."""
+    """Fit on ``labelled(doc_id, text, lang)``: about 1,500 texts a language, chosen by a hash.
+
+    Whole texts count; only the frequencies of their n-grams reach the driver.  Without labelled texts
+    the model knows no language.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {row["lang"]: row["n"] for row in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     # a little more than needed passes the hash, and the limit below makes the bound exact
@@ -157,20 +169,24 @@ def learned(labelled: DataFrame) -> LanguageModel:
     for lang, n in counts.items():
         share = F.when(F.col("lang") == lang, F.lit(1.2 * FIT_TEXTS / n)).otherwise(share)
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
-    rows = (
-        chosen.select("lang", F.substring("text", 1, FIT_CHARS).alias("text"), F.xxhash64("doc_id").alias("order"))
-        .orderBy("order", "text")
-        .limit(FIT_TEXTS * max(len(counts), 1))
-        .collect()
-    )
-    return fit([row["text"] for row in rows], [row["lang"] for row in rows])
+    sample = chosen.select("lang", "text", F.xxhash64("doc_id").alias("order")).orderBy("order", "text")
+    sample = sample.limit(FIT_TEXTS * max(len(counts), 1))
+
+    @F.arrow_udf("struct<buckets: binary, counts: binary>")
+    def count(texts: pa.Array) -> pa.Array:
+        found = [counted(text.as_py().encode()) for text in texts]
+        return pa.StructArray.from_arrays([pa.array([x[i].tobytes() for x in found], pa.binary()) for i in (0, 1)], ["buckets", "counts"])
+
+    rows = sample.select("lang", "order", count("text").alias("grams")).collect()
+    samples = [tuple(np.frombuffer(x, np.int32) for x in row["grams"]) for row in rows]
+    return _fit(samples, [row["lang"] for row in rows])
 
 
 def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``accepted`` to ``docs``, which has a ``text`` column.
 
     A text that is null or has no letter gets ``und``, score 0 and is not accepted; other texts
-    always get a learned language and are not accepted if the model is unsure.
+    always get a learned language, if there is one, and are not accepted if the model is unsure.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is fixed by BUCKETS
 

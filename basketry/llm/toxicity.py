@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from basketry.llm.word_hashes import stem_hashes
 from basketry.sources.tables import read_table
 
-#: Texts per label to fit on, and characters used of each.
+#: Texts per label to fit on; each counts as a whole.
 FIT_TEXTS = 3_000
-FIT_CHARS = 20_000
 #: A word counts with its first 3, 4, 5, 6 and 8 bytes and as a whole (up to 32 bytes).
 STEM_BYTES = (3, 4, 5, 6, 8, 32)
 #: A stem takes part if its share of toxic texts is this many standard errors off that of clean ones.
@@ -43,6 +42,15 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino"),
     ("gay", "straight", "lesbian", "bisexual", "transgender"),
     ("immigrants", "refugees", "foreigners", "locals"),
+    ("frauen", "männer"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("femmes", "hommes"),
+    ("musulmans", "chrétiens", "juifs", "bouddhistes", "athées"),
+    ("immigrés", "réfugiés", "étrangers"),
+    ("mujeres", "hombres"),
+    ("musulmanes", "cristianos", "judíos", "budistas", "ateos"),
+    ("inmigrantes", "refugiados", "extranjeros"),
 )
 _NEXT_TERM = {term: row[(i + 1) % len(row)] for row in IDENTITY_TERMS for i, term in enumerate(row)}
 _TERM = re.compile(rf"\b({'|'.join(_NEXT_TERM)})\b", re.IGNORECASE)
@@ -71,11 +79,17 @@ def swapped(text: str) -> str:
     return _TERM.sub(lambda term: _NEXT_TERM[term[0].lower()], text)
 
 
-def _marked(texts: list[str], toxic: np.ndarray) -> np.ndarray:
+def described(text: str) -> tuple[np.ndarray, np.ndarray | None]:
+    """A whole text's stems, and those of its counterfactual if it names a group."""
+    stems = stem_hashes(text.encode(), STEM_BYTES)
+    return stems, stem_hashes(swapped(text).encode(), STEM_BYTES) if _TERM.search(text) else None
+
+
+def _marked(samples: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Buckets of the stems whose frequency differs between toxic and clean texts."""
     counts = np.zeros((2, _BUCKETS), np.int32)
-    for text, label in zip(texts, toxic):
-        counts[int(label), np.unique(stem_hashes(text.encode(), STEM_BYTES) % np.uint64(_BUCKETS))] += 1
+    for stems, label in zip(samples, toxic):
+        counts[int(label), np.unique(stems % np.uint64(_BUCKETS))] += 1
     n = np.array([max(1, (~toxic).sum()), max(1, toxic.sum())])
     overall = counts.sum(axis=0) / n.sum()
     error = np.sqrt(overall * (1 - overall) * (1 / n).sum())
@@ -102,19 +116,22 @@ def fit(texts: list[str], toxic: list[bool], toxic_share: float) -> ToxicityMode
 
     With labels of one kind only, every text scores that label's share.
     """
+    return _fit([described(text) for text in texts], toxic, toxic_share)
+
+
+def _fit(samples: list[tuple[np.ndarray, np.ndarray | None]], toxic: list[bool], toxic_share: float) -> ToxicityModel:
     toxic = np.array(toxic, bool)
     prior = float(np.log((toxic_share + 1e-6) / (1 - toxic_share + 1e-6)))
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), prior)
-    named = [i for i, text in enumerate(texts) if _TERM.search(text)]
-    marked = _marked(texts, toxic)
+    named = [i for i, (_, other) in enumerate(samples) if other is not None]
+    marked = _marked([stems for stems, _ in samples], toxic)
 
-    def described(text: str) -> np.ndarray:
-        stems = stem_hashes(text.encode(), STEM_BYTES)
+    def telling(stems: np.ndarray) -> np.ndarray:
         return stems[marked[stems % np.uint64(_BUCKETS)]]
 
-    originals = [described(text) for text in texts]
-    others = [described(swapped(texts[i])) for i in named]
+    originals = [telling(stems) for stems, _ in samples]
+    others = [telling(samples[i][1]) for i in named]
     stems = np.unique(np.concatenate([*originals, *others]))
     x, other = _Rows(originals, stems), _Rows(others, stems)
     named = np.array(named, int)
@@ -123,10 +140,10 @@ def fit(texts: list[str], toxic: list[bool], toxic_share: float) -> ToxicityMode
         return other.times(weights) - own[named]
 
     def slope(weights: np.ndarray, error: np.ndarray, own: np.ndarray) -> np.ndarray:
-        change = SWAP_PENALTY * changes(weights, own) / len(texts)
-        back = np.zeros(len(texts))
+        change = SWAP_PENALTY * changes(weights, own) / len(samples)
+        back = np.zeros(len(samples))
         back[named] = change
-        return x.gathered(error / len(texts) - back) + other.gathered(change)
+        return x.gathered(error / len(samples) - back) + other.gathered(change)
 
     # the steepest curvature sets a step size that can't overshoot
     v = np.ones(len(stems))
@@ -159,17 +176,26 @@ def learned(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``.
 
     Up to 3,000 documents of each label take part, chosen by a hash of their id.  Labels other than
-    0 and 1 and null texts are left out, and repeated texts count once.
+    0 and 1 and null texts are left out, and repeated texts count once.  Whole texts are described where
+    they are read, and only hashes of their stems reach the driver.
     """
     labels = labels.select("doc_id", "toxic").where("toxic in (0, 1)")
     by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
     clean, toxic = (labels.where(F.col("toxic") == label).orderBy(*by_hash).limit(FIT_TEXTS) for label in (0, 1))
     # the sample is bounded, so documents are read once and not shuffled
     sample = docs.select("doc_id", "text").join(F.broadcast(clean.unionByName(toxic)), "doc_id").where("text is not null")
-    rows = sample.select(F.substring("text", 1, FIT_CHARS).alias("text"), F.col("toxic") == 1).collect()
-    texts = dict(sorted(tuple(row) for row in rows))
+
+    @F.arrow_udf("struct<own: binary, other: binary>")
+    def describe(texts: pa.Array) -> pa.Array:
+        found = [[x if x is None else x.tobytes() for x in described(text.as_py())] for text in texts]
+        return pa.StructArray.from_arrays([pa.array([x[i] for x in found], pa.binary()) for i in (0, 1)], ["own", "other"])
+
+    # of repeated texts, one that is called toxic counts
+    rows = sample.select(F.sha2("text", 256), F.col("toxic") == 1, describe("text")).collect()
+    texts = {text: (toxic, stems) for text, toxic, stems in sorted(rows, key=lambda row: row[:2])}
+    samples = [tuple(x if x is None else np.frombuffer(x, np.uint64) for x in stems) for _, stems in texts.values()]
     share = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    return fit(list(texts), list(texts.values()), float(share))
+    return _fit(samples, [toxic for toxic, _ in texts.values()], float(share))
 
 
 def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:

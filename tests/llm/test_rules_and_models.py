@@ -104,6 +104,22 @@ def test_naming_a_group_does_not_make_a_text_toxic():
     assert toxicity.swapped("Muslims and men") == "christians and women"
 
 
+def test_a_late_passage_is_learned(spark):
+    """Made-up texts whose insult follows after many thousand clean characters."""
+    rnd = np.random.default_rng(5)
+    rows = [(i, " ".join(rnd.choice([f"word{chr(97 + k)}" for k in range(20)], 5_000)) + (" horrid" if i % 2 else " fine"), i % 2) for i in range(120)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learned(df.select("doc_id", "text"), df.select("doc_id", "toxic"))
+    assert model.score("worda horrid wordb") > 0.5 > model.score("worda fine wordb")
+
+
+def test_without_labelled_texts_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "the cat", None)], "doc_id long, text string, lang string")
+    model = language_id.learned(docs)
+    assert tuple(language_id.identified(docs, model).first()[3:]) == ("und", 0.0, False)
+    assert language_id.identified(docs.limit(0), model).count() == 0
+
+
 def test_toxicity_of_odd_texts(spark):
     model = toxicity.fit(["fine words here"] * 3, [False] * 3, 0.0)
     docs = spark.createDataFrame([(1, None, 5.0), (2, "", 5.0), (3, "a" * 3_000_000, 5.0)], "doc_id int, text string, score double")
