@@ -7,9 +7,9 @@ model folds the two into one score per n-gram and language, so a text of any len
 whole by summing table rows.
 
 Rejection is calibrated on labelled texts that training left out: a temperature makes the scores
-probabilities, and texts scoring below nearly all correctly labelled ones are rejected.  A softmax
+probabilities, and texts scoring below all correctly labelled ones are rejected.  A softmax
 can be sure of a text in a language it never saw, so texts whose n-grams are rarer in the predicted
-language than those of nearly all such labelled texts are rejected as well.
+language than those of all such labelled texts are rejected as well.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ BUCKETS = 1 << 15
 DIMENSIONS = 16
 EPOCHS = 5
 LEARNING_RATE = 20.0
-#: Share of correctly labelled calibration texts that rejection may cost.
-REJECTED_SHARE = 0.001
+#: Share of correctly labelled calibration texts that rejection may cost; more would cost clean documents.
+REJECTED_SHARE = 0.0
 #: Predicted for texts without letters.
 UNDETERMINED = "und"
 
