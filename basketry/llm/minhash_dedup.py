@@ -35,13 +35,18 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 75
 #: Permutations; each gives two signature values.
 PERMUTATIONS = 64
-#: Signature values per band.  32 bands of 4 miss a pair at the threshold once in 190,000.
+#: Signature values per band.  32 bands of 4 miss a pair at the threshold once in 130,000 to 190,000.
 BAND_VALUES = 4
+#: A small set's least and greatest shingle depend on each other, so 32 bands would miss more of its
+#: pairs (once in 10,000 for sets of 3 and 4).  Sets up to this size get further permutations and bands,
+#: which miss them once in 100 million.
+SMALL_SET = 32
+SMALL_SET_PERMUTATIONS = 128
 #: Each pass drops documents that can't be linked, which leaves others with fewer partners to share
 #: shingles with.  More passes save comparisons; the links are the same with any number.
 PRUNING_PASSES = 3
 
-_MULTIPLIERS = mixed(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
+_MULTIPLIERS = mixed(np.arange(1, SMALL_SET_PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_set(words: np.ndarray) -> np.ndarray:
@@ -50,11 +55,12 @@ def shingle_set(words: np.ndarray) -> np.ndarray:
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """Band hashes of a non-empty shingle set."""
-    low = np.full(PERMUTATIONS, np.iinfo(np.uint64).max, np.uint64)
-    high = np.zeros(PERMUTATIONS, np.uint64)
+    """Band hashes of a non-empty shingle set; a small set has those of a large one and more."""
+    multipliers = _MULTIPLIERS[: PERMUTATIONS if len(shingles) > SMALL_SET else SMALL_SET_PERMUTATIONS]
+    low = np.full(len(multipliers), np.iinfo(np.uint64).max, np.uint64)
+    high = np.zeros(len(multipliers), np.uint64)
     for i in range(0, len(shingles), 1024):
-        permuted = shingles[i : i + 1024, None] * _MULTIPLIERS
+        permuted = shingles[i : i + 1024, None] * multipliers
         np.minimum(low, permuted.min(axis=0), out=low)
         np.maximum(high, permuted.max(axis=0), out=high)
     values = mixed(np.stack([low, high], axis=1).reshape(-1, BAND_VALUES))
