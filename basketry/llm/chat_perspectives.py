@@ -8,7 +8,7 @@ conversation of any length never has to fit into one row or one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.safe_write import StagedTable
@@ -22,40 +22,42 @@ UNKNOWN = "unknown"
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 
+def _plain(text: str) -> Column:
+    """Text in which a marker is only text: ``<|`` before its name becomes ``< |``."""
+    return F.regexp_replace(text, r"<\|(?=im_(start|end)\|>)", "< |")
+
+
 def perspectives(messages: DataFrame) -> DataFrame:
     """``messages(conv_id, turn, role, text)`` -> one row per message and perspective.
 
     ``perspective`` is the participant rendered as the assistant, ``rendered`` the message with its
     markers, and ``learn_from``/``learn_to`` the character range of ``rendered`` that counts for the
     loss (equal if none does).  Exactly repeated messages count once.  Speakers without a name are
-    users called "unknown"; null texts are empty.  A conversation in which nobody has a name is
-    rendered once, with a null ``perspective`` and nothing to learn, as its speakers can't be told
-    apart.  Conversations of system messages only give no rows.
+    one participant called "unknown"; null texts are empty.  A conversation in which nobody has a name
+    is rendered once, with a null ``perspective`` and nothing to learn, as its speakers can't be told
+    apart.  Conversations of system messages only give no rows.  Markers inside texts and names, and
+    line breaks inside names, are rewritten, so that no message can pass for another speaker's.
     """
     turns = messages.select("conv_id", "turn", F.coalesce("role", F.lit(UNKNOWN)).alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
     turns = StagedTable(turns.distinct(), fresh_dir(messages.sparkSession, "chat")).df
-    speakers = (
-        turns.where(F.col("speaker") != SYSTEM)
-        .select("conv_id", F.nullif("speaker", F.lit(UNKNOWN)).alias("perspective"))
-        .distinct()
-    )
-    named = speakers.where("perspective is not null")
-    unnamed = speakers.groupBy("conv_id").agg(F.count("perspective").alias("named")).where("named = 0")
-    unnamed = unnamed.select("conv_id", F.lit(None).cast("string").alias("perspective"))
-    participants = StagedTable(named.unionByName(unnamed), fresh_dir(messages.sparkSession, "chat")).df
+    speakers = turns.where(F.col("speaker") != SYSTEM).select("conv_id", "speaker").distinct()
+    named = speakers.groupBy("conv_id").agg(F.bool_or(F.col("speaker") != UNKNOWN).alias("named"))
+    participants = speakers.join(named, "conv_id").select("conv_id", F.when(F.col("named"), F.col("speaker")).alias("perspective"))
+    participants = StagedTable(participants, fresh_dir(messages.sparkSession, "chat")).df
 
+    text, name = _plain("text"), F.regexp_replace(_plain("speaker"), r"[\r\n]+", " ")
     own = F.col("speaker").eqNullSafe(F.col("perspective"))
-    header = F.when(own, "assistant").when(F.col("speaker") == SYSTEM, SYSTEM).otherwise(F.concat(F.lit("user name="), "speaker"))
+    header = F.when(own, "assistant").when(F.col("speaker") == SYSTEM, SYSTEM).otherwise(F.concat(F.lit("user name="), name))
     header = F.concat(F.lit(START), header, F.lit("\n"))
     return turns.join(participants, "conv_id").select(
         "conv_id",
         "perspective",
         F.struct("turn", "speaker", "text").alias("position"),
         "speaker",
-        F.concat(header, "text", F.lit(END)).alias("rendered"),
+        F.concat(header, text, F.lit(END)).alias("rendered"),
         F.length(header).alias("learn_from"),
         # the end marker is learned too, or a model would never stop
-        (F.length(header) + F.when(own, F.length("text") + len(END)).otherwise(0)).alias("learn_to"),
+        (F.length(header) + F.when(own, F.length(text) + len(END)).otherwise(0)).alias("learn_to"),
     )
 
 
