@@ -25,8 +25,10 @@ CUSTOMER = ("market", "customer_email")
 
 #: Products recommended to each customer.
 LISTED = 10
-#: Products that count as often bought together with a product.
-COMPANIONS = 50
+#: Products that count as often bought together with a product, and their fewest shared orders: a single
+#: one says little, and most pairs have no more.
+COMPANIONS = 25
+LEAST_SHARED = 2
 #: Orders of a product that its companions' shares must outweigh.
 PRIOR_ORDERS = 100
 #: Scores are added up in whole billionths, so that they do not depend on the order of rows.
@@ -49,7 +51,7 @@ def _popular(orders: DataFrame) -> DataFrame:
 
 def _companions(orders: DataFrame, products: DataFrame) -> DataFrame:
     """For each product those most often bought with it, and the weight of their shared orders."""
-    pairs = product_pairs(orders).groupBy("market", "sku_a", "sku_b").agg(F.count("*").alias("n_both"))
+    pairs = product_pairs(orders).groupBy("market", "sku_a", "sku_b").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_SHARED)
     ways = [F.struct(F.col(a).alias("sku"), F.col(b).alias("other")) for a, b in (("sku_a", "sku_b"), ("sku_b", "sku_a"))]
     directed = pairs.select("market", "n_both", F.inline(F.array(*ways)))
     strongest = Window.partitionBy("market", "sku").orderBy(F.desc("n_both"), "other")

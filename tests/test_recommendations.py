@@ -53,6 +53,7 @@ def test_lists_equal_scores_of_the_whole_catalogue(spark):
     found = lists(recommendations.recommended(spark.createDataFrame(rows + rows[:5], SCHEMA)).collect())
     n = Counter(s for _, skus in orders.values() for s in skus)
     both = Counter((a, b) for _, skus in orders.values() for a in skus for b in skus)
+    both = Counter({pair: shared for pair, shared in both.items() if shared >= recommendations.LEAST_SHARED})
     prior = recommendations.PRIOR_ORDERS
     for customer in {c for c, _ in orders.values()}:
         own = {s for c, skus in orders.values() if c == customer for s in skus}
