@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import email_norm
 from basketry.operators.components import connected_components
 from basketry.operators.safe_write import read_dataset, replace_dataset
+from basketry.operators.spread_join import spread_join
 from basketry.plans.order_lines import identity_graph
 from basketry.plans.order_master import store_order_master
 
@@ -47,7 +48,10 @@ def erased(lines: DataFrame, requests: DataFrame) -> DataFrame:
     found = customers.join(named.join(asked, ["market", "email"]).select("component").distinct(), "component", "left_semi")
     found = _keys(found, F.col("node.email"), F.col("node.cid")).select(F.col("node.market").alias("market"), "_kind", "_value", F.lit(True).alias("_found"))
 
-    marked = _keys(lines, email_norm("customer_email"), F.col("customer_id")).join(found, ["market", "_kind", "_value"], "left")
+    marked = _keys(lines, email_norm("customer_email"), F.col("customer_id"))
+    # the lines of an order stay together, as they repeat its fields and so take less room
+    by = ["increment_id"] if "increment_id" in lines.columns else lines.columns
+    marked = spread_join(marked, found, ["market", "_kind", "_value"], by, "left")
     marked = marked.withColumn(ERASED, F.col(ERASED) | F.coalesce("_found", F.lit(False)))
     kept = {c: F.when(~F.col(ERASED), F.col(c)) for c in ("customer_email", "customer_id")}
     return marked.withColumns(kept).select(*lines.columns)
