@@ -10,7 +10,7 @@ ten most popular ones that they lack.  No customer is ever paired with the whole
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.current import latest_order_lines
@@ -36,32 +36,44 @@ UNIT = 1e9
 
 
 def _popular(orders: DataFrame) -> DataFrame:
-    """Products of each market with their share of its orders, numbered from the most popular."""
+    """Products of each market with their share of its orders, numbered from the most popular.
+
+    ``own_weight`` says how much a customer's having bought the product speaks for popular products in general.
+    """
     totals = orders.select("market", "increment_id").distinct().groupBy("market").agg(F.count("*").alias("n_all"))
     products = orders.groupBy("market", "sku").agg(F.count("*").alias("n"))
     # equally popular products are told apart by a hash, which also splits them over tasks
     products = products.withColumns({"less": -F.col("n"), "spread": F.xxhash64("sku")})
     bucket = F.col("less") * 256 + F.shiftright("spread", 56)
     numbered = number_in_order(products, ["market"], ["less", "spread", "sku"], bucket, "place")
+    own_weight = F.round(UNIT * PRIOR_ORDERS / (F.col("n") + PRIOR_ORDERS)).cast("long")
     # one row per market
     return numbered.join(checked_broadcast(totals), "market").select(
-        "market", "sku", "place", "n", (F.col("n") / F.col("n_all")).alias("share")
+        "market", "sku", "place", "n", (F.col("n") / F.col("n_all")).alias("share"), own_weight.alias("own_weight")
     )
 
 
 def _companions(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """For each product those most often bought with it, and the weight of their shared orders."""
+    """A row per product with the list ``said`` of the products that buying it speaks for.
+
+    They are those most often bought with it, with the weight of their shared orders, and the product itself,
+    which alone has its ``own_weight``.
+    """
     pairs = product_pairs(orders).groupBy("market", "sku_a", "sku_b").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_SHARED)
     ways = [F.struct(F.col(a).alias("sku"), F.col(b).alias("other")) for a, b in (("sku_a", "sku_b"), ("sku_b", "sku_a"))]
     directed = pairs.select("market", "n_both", F.inline(F.array(*ways)))
     strongest = Window.partitionBy("market", "sku").orderBy(F.desc("n_both"), "other")
     kept = directed.withColumn("nth", F.row_number().over(strongest)).where(F.col("nth") <= COMPANIONS)
     weight = F.round(UNIT * F.col("n_both") / (F.col("n") + PRIOR_ORDERS)).cast("long")
-    return kept.join(products.select("market", "sku", "n"), ["market", "sku"]).select("market", "sku", "other", weight.alias("weight"))
+    kept = kept.join(products.select("market", "sku", "n"), ["market", "sku"]).select("market", "sku", "other", weight.alias("weight"))
+    none = F.lit(None).cast("long")
+    others = products.select("market", F.col("sku").alias("other"), "place", "share", none.alias("own_weight"))
+    both = kept.join(others, ["market", "other"]).drop("other").unionByName(products.drop("n").withColumn("weight", none))
+    return both.groupBy("market", "sku").agg(F.collect_list(F.struct("place", "share", "weight", "own_weight")).alias("said"))
 
 
 def _popular_not_bought(bought: DataFrame) -> DataFrame:
-    """Places of each customer's ten most popular products that they lack.
+    """Places of each customer's ten most popular products that they lack, with the totals of what they bought.
 
     ``lacking`` counts the products before a bought one that the customer lacks.  The lacked product
     with ``i`` others before it comes after just those bought ones where that count is at most ``i``.
@@ -69,7 +81,33 @@ def _popular_not_bought(bought: DataFrame) -> DataFrame:
     numbered = number_in_order(bought, CUSTOMER, ["place"], F.floor(F.col("place") / 1000), "earlier", materialize=False)
     lacking = F.col("place") - F.col("earlier")
     places = F.array(*[F.count_if(lacking <= i) + i for i in range(LISTED)])
-    return numbered.groupBy(*CUSTOMER).agg(places.alias("places")).select(*CUSTOMER, F.explode("places").alias("place"))
+    totals = (F.sum("own_weight").alias("own_total"), F.count("*").alias("n_bought"))
+    per_customer = numbered.groupBy(*CUSTOMER).agg(places.alias("places"), *totals)
+    return per_customer.select(*CUSTOMER, "own_total", "n_bought", F.explode("places").alias("place"))
+
+
+def _often_bought_with(bought: DataFrame, companions: DataFrame) -> DataFrame:
+    """Each customer's products with their companions put together: ten best that they lack.
+
+    A customer's products meet in one task before their companions, which are many more, take their place.
+    There are never more of either than the market has products.
+    """
+    said = bought.select(*CUSTOMER, "sku").repartition(*CUSTOMER).join(companions, ["market", "sku"]).select(*CUSTOMER, F.inline("said"))
+    products = said.groupBy(*CUSTOMER, "place").agg(
+        F.max("share").alias("share"), F.sum("weight").alias("weight"), F.max("own_weight").alias("own_weight")
+    )
+    customer = Window.partitionBy(*CUSTOMER)
+    totals = {"own_total": F.sum("own_weight").over(customer), "n_bought": F.count("own_weight").over(customer)}
+    return _best(products.withColumns(totals).where("own_weight IS NULL").select(*CUSTOMER, "place", _score(F.col("weight"))))
+
+
+def _score(weight: Column) -> Column:
+    return ((weight + F.col("own_total") * F.col("share")) / (F.col("n_bought") * UNIT)).alias("score")
+
+
+def _best(scored: DataFrame) -> DataFrame:
+    best = Window.partitionBy(*CUSTOMER).orderBy(F.desc("score"), "place")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= LISTED)
 
 
 def recommended(purchases: DataFrame) -> DataFrame:
@@ -86,21 +124,16 @@ def recommended(purchases: DataFrame) -> DataFrame:
     purchases = staged(purchases.select(*CUSTOMER, "increment_id", "sku").distinct())
     orders = staged(purchases.select("market", "increment_id", "sku").distinct())
     products = staged(_popular(orders))
-    own_weight = F.round(UNIT * PRIOR_ORDERS / (F.col("n") + PRIOR_ORDERS)).cast("long")
     bought = purchases.select(*CUSTOMER, "sku").distinct().join(products, ["market", "sku"])
-    bought = staged(bought.select(*CUSTOMER, "sku", "place", own_weight.alias("own_weight")))
-    customers = bought.groupBy(*CUSTOMER).agg(F.sum("own_weight").alias("own_weight"), F.count("*").alias("n_bought"))
-
-    together = bought.select(*CUSTOMER, "sku").join(_companions(orders, products), ["market", "sku"])
-    together = together.select(*CUSTOMER, F.col("other").alias("sku"), "weight")
-    popular = _popular_not_bought(bought).join(products, ["market", "place"]).select(*CUSTOMER, "sku", F.lit(0).cast("long").alias("weight"))
-    candidates = together.unionByName(popular).groupBy(*CUSTOMER, "sku").agg(F.sum("weight").alias("weight"))
-    candidates = candidates.join(bought, [*CUSTOMER, "sku"], "left_anti")
-
-    score = (F.col("weight") + F.col("own_weight") * F.col("share")) / (F.col("n_bought") * UNIT)
-    scored = candidates.join(products, ["market", "sku"]).join(customers, list(CUSTOMER)).select(*CUSTOMER, "sku", "place", score.alias("score"))
-    best = Window.partitionBy(*CUSTOMER).orderBy(F.desc("score"), "place")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= LISTED).select(*CUSTOMER, "rank", "sku", "score")
+    bought = staged(bought.select(*CUSTOMER, "sku", "place", "own_weight"))
+
+    together = _often_bought_with(bought, checked_broadcast(staged(_companions(orders, products))))
+    popular = _popular_not_bought(bought).join(products.select("market", "place", "share"), ["market", "place"])
+    popular = popular.select(*CUSTOMER, "place", _score(F.lit(0).cast("long")))
+    # A product in both lists has its full score in the first.  One that is missing there as not good enough
+    # gets a lower score here, so it isn't among the ten best of both either.
+    both = together.drop("rank").unionByName(popular).groupBy(*CUSTOMER, "place").agg(F.max("score").alias("score"))
+    return _best(both).join(products.select("market", "place", "sku"), ["market", "place"]).select(*CUSTOMER, "rank", "sku", "score")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.operators.current import LATEST_ORDER_LINES_SQL
 from basketry.plans import recommendations
@@ -67,3 +68,14 @@ def test_lists_equal_scores_of_the_whole_catalogue(spark):
 
 def test_nothing_bought(spark):
     assert recommendations.recommended(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_companions_are_put_together_where_the_purchases_lie(spark):
+    # made-up purchases: only they are shuffled, not the many products often bought with them
+    bought = spark.createDataFrame([("IT", "a@x", "s1"), ("IT", "a@x", "s2")], "market string, customer_email string, sku string")
+    said = "array<struct<place: long, share: double, weight: long, own_weight: long>>"
+    rows = [("IT", f"s{i}", [(i, 0.1, None, 5), (3 - i, 0.1, 7, None), (9, 0.1, 7, None)]) for i in (1, 2)]
+    companions = F.broadcast(spark.createDataFrame(rows, f"market string, sku string, said {said}"))
+    found = recommendations._often_bought_with(bought, companions)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r["place"], r["score"]) for r in found.collect()] == [(9, pytest.approx((14 + 10 * 0.1) / (2 * recommendations.UNIT)))]
