@@ -7,6 +7,8 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import BisectingKMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from basketry.plans import segments
@@ -28,6 +30,36 @@ def test_kmeans_laws(spark, sf001):
     assert np.allclose(means.to_numpy(), centres.to_numpy(), atol=1e-9)
 
 
+def _scaled(spark, points):
+    """Points of one training snapshot, and the table of snapshots."""
+    rows = [(dt.date(2023, 1, 1), "IT", str(i), *map(float, p)) for i, p in enumerate(points)]
+    scaled = spark.createDataFrame(rows, "snapshot_date date, market string, customer_email string, r_scaled double, f_scaled double, m_scaled double")
+    return scaled, spark.createDataFrame([(dt.date(2023, 1, 1), "train")], "snapshot_date date, role string")
+
+
+def test_bisecting_equals_mllib_with_few_passes(spark):
+    # made-up points that thin out towards 1, without gaps between segments
+    scaled, snapshots = _scaled(spark, np.random.default_rng(3).random((3_000, 3)) ** [1, 6, 8])
+    context = spark.sparkContext
+    context.setJobGroup("bisecting", "segments by bisecting k-means")
+    found = segments.fit_segments(scaled, snapshots, method="bisecting").toPandas()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("bisecting")) < 150
+    points = VectorAssembler(inputCols=list(segments.POINT), outputCol="features").transform(scaled)
+    model = BisectingKMeans(k=4, maxIter=100, seed=42).fit(points)
+    want = model.transform(points).toPandas().set_index("customer_email")["prediction"]
+    assert (found.set_index("customer_email")["segment"].sort_index() == want.sort_index()).all()
+    centres = found.groupby("segment")[["center_r", "center_f", "center_m"]].first().to_numpy()
+    assert np.allclose(centres, np.array(model.clusterCenters()), atol=1e-9)
+
+
+@pytest.mark.parametrize("points,n_segments", [([(0.5, 0.5, 0.5)] * 3, 1), ([(1, 0, 0), (0, 1, 0), (0, 1, 0)], 2)])
+def test_bisecting_splits_no_equal_points(spark, points, n_segments):
+    found = segments.fit_segments(*_scaled(spark, points), method="bisecting").select("segment", *segments.POINT).collect()
+    assert len(found) == 3 and {r[0] for r in found} == set(range(n_segments))
+    assert len({tuple(r) for r in found}) == n_segments
+
+
 def test_silhouette_equals_brute_force(spark):
     # made-up points in three well-separated segments
     rng = np.random.default_rng(5)
